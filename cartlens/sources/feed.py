@@ -62,11 +62,12 @@ def _parse(name: str, dtype: str, raw: Column) -> tuple[Column, Column]:
     return F.when(empty, F.lit(None).cast(dtype)).otherwise(value.cast(dtype)), ok
 
 
-def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_feed(lines: DataFrame, persist: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split raw lines ``(file_name, line_no, line)`` into (transactions, quarantine).
 
     Line 1 of every file is the header and lines empty after trimming are
     skipped.  The quarantine keeps ``file_name, line_no, line, reason``.
+    With ``persist`` the parsed lines are cached, so the two outputs parse once.
     """
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + _BYTE_ORDER_MARK, "")).otherwise(F.col("line"))
     data = (lines.withColumn("_text", text)
@@ -83,7 +84,8 @@ def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.coalesce(*checks))
     parsed = data.select("file_name", "line_no", "line", F.when(count_ok, F.struct(*values)).alias("_row"),
                          reason.alias("reason"))
-    parsed = parsed.persist()
+    if persist:
+        parsed = parsed.persist()
     good = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "_row.*")
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return good, bad
