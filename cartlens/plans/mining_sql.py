@@ -8,7 +8,7 @@ measures from the four counts.
 
 from __future__ import annotations
 
-_MAX_LEVEL = 5
+_MAX_LEVEL = 10
 
 
 def _itemset_ctes(item: str = "product_category", min_support: float = 0.05, max_level: int = _MAX_LEVEL) -> str:
