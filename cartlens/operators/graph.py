@@ -51,8 +51,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return labels.select("item", "component", size.alias("component_size"))
+    # Sizes come from a map-side combined count joined back, so one large
+    # component is never gathered into a single window task.
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("item", "component", "component_size")
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, doublings: int = 8) -> DataFrame:
@@ -81,5 +83,5 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, doublings: int =
                 p.alias("l").join(p.select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("_v2")), "j")
                 .groupBy("i", "k").agg(F.sum(F.col("v") * F.col("_v2")).alias("v"))
                 .select("i", F.col("k").alias("j"), "v"))
-    total = F.sum("y").over(Window.partitionBy())
-    return y.select(F.col("i").alias("item"), (F.col("y") / total).alias("score"))
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select(F.col("i").alias("item"), (F.col("y") / F.lit(total)).alias("score"))
