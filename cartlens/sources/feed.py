@@ -37,29 +37,22 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(trimmed)
 
 
-def _parse(name: str, dtype: str, raw: Column) -> tuple[Column, Column]:
-    """(value, ok) for one field; an empty field is null and ok."""
-    empty = raw == ""
+def _typed(dtype: str, raw: Column) -> Column:
+    """The field parsed to ``dtype``, or null when it does not parse."""
     if dtype in ("bigint", "int"):
-        value = F.when(raw.rlike(_INTEGER), raw.try_cast(dtype))
-        ok = empty | value.isNotNull()
-    elif dtype.startswith("decimal"):
-        value = F.when(raw.rlike(_PLAIN_DECIMAL), raw.try_cast(dtype))
-        ok = empty | value.isNotNull()
-    elif dtype == "timestamp_ntz":
+        return F.when(raw.rlike(_INTEGER), raw.try_cast(dtype))
+    if dtype.startswith("decimal"):
+        return F.when(raw.rlike(_PLAIN_DECIMAL), raw.try_cast(dtype))
+    if dtype == "timestamp_ntz":
         text = F.regexp_replace(raw, "T", " ")
         parts = [F.substring(text, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
         value = F.when(raw.rlike(_DATE_TIME), F.try_make_timestamp_ntz(*parts))
         # A real date-time round-trips to the same text (no rolled-over seconds).
-        value = F.when(F.date_format(value, "yyyy-MM-dd HH:mm:ss") == text, value)
-        ok = empty | value.isNotNull()
-    elif dtype == "boolean":
+        return F.when(F.date_format(value, "yyyy-MM-dd HH:mm:ss") == text, value)
+    if dtype == "boolean":
         lowered = F.lower(raw)
-        value = F.when(lowered.isin("1", "true"), F.lit(True)).when(lowered.isin("0", "false"), F.lit(False))
-        ok = empty | value.isNotNull()
-    else:
-        value, ok = raw, F.lit(True)
-    return F.when(empty, F.lit(None).cast(dtype)).otherwise(value.cast(dtype)), ok
+        return F.when(lowered.isin("1", "true"), F.lit(True)).when(lowered.isin("0", "false"), F.lit(False))
+    return raw.cast(dtype)
 
 
 def parse_feed(lines: DataFrame, persist: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -73,17 +66,26 @@ def parse_feed(lines: DataFrame, persist: bool = True) -> tuple[DataFrame, DataF
     data = (lines.withColumn("_text", text)
             .where((F.col("line_no") != 1) & (F.trim(F.col("_text")) != ""))
             .withColumn("_fields", F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES)))
-    values, checks = [], []
-    for i, (name, dtype) in enumerate(TRANSACTION_SCHEMA):
-        raw = _unquote(F.col("_fields")[i])
-        value, ok = _parse(name, dtype, raw)
-        values.append(value.alias(name))
-        checks.append(F.when(~ok, F.lit(f"bad_{name}")))
-    count_ok = F.size("_fields") == len(TRANSACTION_SCHEMA)
-    reason = F.when(~count_ok, F.concat(F.lit("field_count_"), F.size("_fields").cast("string"))) \
+    # Three projections, each referring to the previous one's columns: the
+    # unquoted fields, their typed values, then the row and its reason.  Kept
+    # apart, every field is unquoted and parsed once and the generated code
+    # of each stage stays small enough to compile.
+    n = len(TRANSACTION_SCHEMA)
+    unquoted = data.select("file_name", "line_no", "line", F.size("_fields").alias("_n"),
+                           *[_unquote(F.get(F.col("_fields"), i)).alias(f"_raw{i}") for i in range(n)])
+    typed = unquoted.select(
+        "file_name", "line_no", "line", "_n",
+        *[(F.col(f"_raw{i}") == "").alias(f"_empty{i}") for i in range(n)],
+        *[_typed(dtype, F.col(f"_raw{i}")).alias(f"_val{i}") for i, (_, dtype) in enumerate(TRANSACTION_SCHEMA)])
+    values = [F.when(F.col(f"_empty{i}"), F.lit(None).cast(dtype)).otherwise(F.col(f"_val{i}")).alias(name)
+              for i, (name, dtype) in enumerate(TRANSACTION_SCHEMA)]
+    checks = [F.when(~(F.col(f"_empty{i}") | F.col(f"_val{i}").isNotNull()), F.lit(f"bad_{name}"))
+              for i, (name, _) in enumerate(TRANSACTION_SCHEMA)]
+    count_ok = F.col("_n") == n
+    reason = F.when(~count_ok, F.concat(F.lit("field_count_"), F.col("_n").cast("string"))) \
         .otherwise(F.coalesce(*checks))
-    parsed = data.select("file_name", "line_no", "line", F.when(count_ok, F.struct(*values)).alias("_row"),
-                         reason.alias("reason"))
+    parsed = typed.select("file_name", "line_no", "line", F.when(count_ok, F.struct(*values)).alias("_row"),
+                          reason.alias("reason"))
     if persist:
         parsed = parsed.persist()
     good = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "_row.*")
