@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.session import checkpoint_root
+from cartlens.session import materialize
 
 
 def rule_graph_edges(formatted_rules: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def rule_graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder so that the next
+    round plans from a file scan instead of every earlier round's plan."""
+    return materialize(df, "graph-round")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.items import label
 from cartlens.functions.numeric import round_half_even
-from cartlens.session import checkpoint_root
+from cartlens.session import materialize
 
 # The twelve interest measures of a rule, in export order.
 METRIC_COLUMNS = [
@@ -44,9 +44,8 @@ _DEFAULT_BROADCAST_ROWS = 200_000
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that the next
-    level plans from a file scan instead of every earlier level's plan."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    round plans from a file scan instead of every earlier round's plan."""
+    return materialize(df, "mining-level")
 
 
 def _grouped(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:

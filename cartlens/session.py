@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,3 +57,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "cartlens-work", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read
+    it back: later plans start from a file scan, and the rows survive the loss
+    of the executors that computed them.  Unlike an eager ``checkpoint`` of an
+    uncached frame, the plan runs only once."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
