@@ -77,23 +77,42 @@ def basket_matrix_wide(baskets: DataFrame, labels: Sequence[str], key: str = "or
                                  for x in labels])
 
 
-def sessions(events: DataFrame, entity: str, ts: str, gap_minutes: int, order_key: Sequence[str] = ()) -> DataFrame:
+def sessions(events: DataFrame, entity: str, ts: str, gap_minutes: int, order_key: Sequence[str] = (),
+             bucket_minutes: int = 60) -> DataFrame:
     """Number the sessions of each entity: a row starts a new session when it
     comes more than ``gap_minutes`` after the entity's previous row.
 
-    Adds ``session_start`` (the first timestamp of the session).  The window is
-    partitioned by entity, so one task holds one entity's rows at a time and
-    the sort spills like any other.
+    Adds ``session_start`` (the first timestamp of the session).  Rows are
+    ordered within (entity, time bucket) windows, so an entity with a large
+    share of all rows spreads over its active buckets instead of one task.
+    Two small per-bucket summaries carry what a bucket needs from the earlier
+    ones: the time of the entity's previous row and the start of the session
+    still open.  The rows are shuffled once, on (entity, bucket); the
+    summaries join back on the same keys.  A row with a null time is a
+    session of its own.
     """
-    w = Window.partitionBy(entity).orderBy(F.col(ts), *[F.col(c) for c in order_key])
-    gap = F.lit(gap_minutes * 60_000_000)
-    prev = F.lag(ntz_micros(F.col(ts))).over(w)
-    starts = events.withColumn(
-        "_new", F.when(prev.isNull() | ((ntz_micros(F.col(ts)) - prev) > gap), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    wsess = Window.partitionBy(entity, "_session")
-    return numbered.withColumn("session_start", F.min(ts).over(wsess)).drop("_new", "_session")
+    keys = [entity, "_bucket"]
+    t = ntz_micros(F.col(ts))
+    rows = events.withColumns({"_t": t, "_bucket": F.floor(t / F.lit(bucket_minutes * 60_000_000))})
+    in_bucket = Window.partitionBy(*keys).orderBy(F.col("_t"), *[F.col(c) for c in order_key])
+    over_buckets = Window.partitionBy(entity).orderBy("_bucket")
+
+    last_seen = (rows.where(F.col("_t").isNotNull()).groupBy(*keys).agg(F.max("_t").alias("_bmax"))
+                 .withColumn("_before", F.lag("_bmax").over(over_buckets)).select(*keys, "_before"))
+    prev = F.coalesce(F.lag("_t").over(in_bucket), F.col("_before"))
+    starts = (rows.join(last_seen, keys, "left")
+              .withColumn("_new", F.col("_t").isNull() | prev.isNull() | ((F.col("_t") - prev) > gap_minutes * 60_000_000))
+              .drop("_before"))
+
+    start_ts = F.when(F.col("_new"), F.col(ts))
+    open_start = (starts.groupBy(*keys).agg(F.max(start_ts).alias("_last_start"))
+                  .withColumn("_carried", F.last("_last_start", ignorenulls=True)
+                              .over(over_buckets.rowsBetween(Window.unboundedPreceding, -1)))
+                  .select(*keys, "_carried"))
+    own = F.max(start_ts).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = (starts.join(open_start, keys, "left")
+                .withColumn("session_start", F.when(F.col("_new"), F.col(ts)).otherwise(F.coalesce(own, F.col("_carried")))))
+    return numbered.drop("_t", "_bucket", "_new", "_carried")
 
 
 def order_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -104,6 +104,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, group_cols: Sequen
     if not 0.0 < min_support <= 1.0:
         raise ValueError("min_support must be in (0, 1]")
     b, g = _grouped(baskets.select(*group_cols, "items"), group_cols)
+    # The baskets are read three times below (count, level 1, folding); written
+    # once, the plan that builds them runs once.
+    b = _cut_lineage(b)
     n = basket_counts(b, g)
 
     singles = (b.select(*g, F.explode("items").alias("item"))

@@ -130,3 +130,29 @@ def test_basket_items_nets_returns_and_drops_nulls(spark):
 def test_min_support_is_validated(spark):
     with pytest.raises(ValueError):
         mining.frequent_itemsets(_frame(spark, [["A"]]), 0.0)
+
+
+def test_sessions_split_hot_entities_over_buckets(spark):
+    from cartlens.operators.baskets import sessions
+    import datetime as dt
+    base = dt.datetime(2024, 5, 1, 0, 0)
+    # One hot entity with clicks every 20 minutes for a day (one long session
+    # across all hour buckets), then a gap, plus a second entity.
+    times = [base + dt.timedelta(minutes=20 * i) for i in range(72)]
+    times += [times[-1] + dt.timedelta(minutes=31), times[-1] + dt.timedelta(minutes=95)]
+    rows = [("hot", i, t) for i, t in enumerate(times)] + [("cold", 100, base), ("cold", 101, None)]
+    df = spark.createDataFrame(rows, "entity string, event_id long, ts timestamp_ntz")
+    got = {r.event_id: r.session_start for r in sessions(df, "entity", "ts", 30, ["event_id"]).collect()}
+    # Brute force: walk each entity's rows in time order.
+    want = {}
+    for entity in ("hot", "cold"):
+        mine = sorted((r for r in rows if r[0] == entity and r[2] is not None), key=lambda r: (r[2], r[1]))
+        start, prev = None, None
+        for _, eid, t in mine:
+            if prev is None or (t - prev) > dt.timedelta(minutes=30):
+                start = t
+            want[eid] = start
+            prev = t
+    want[101] = None
+    assert got == want
+    assert len({got[i] for i in range(72)}) == 1
