@@ -31,27 +31,43 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
     return materialize(df, "graph-round")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every node with the smallest node label reachable from it.
+def linked_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node in ``links`` (src, dst): the smallest
+    node that links lead to.  Nodes with links to themselves only are left out.
 
-    Min-label propagation: each round every node takes the least label among
-    itself and its neighbours; it stops when no label changes.  Lineage is cut
-    every round through the shared checkpoint folder.
+    In each round every node moves to that neighbour, or itself, that comes first
+    in an order drawn anew from hashes; nodes that meet become one, and links
+    inside it go.  About a third of the nodes or more goes each time, whatever the
+    shape of the graph, so a long chain takes no more rounds than a star.
     """
-    undirected = edges.select("src", "dst").unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = _cut_lineage(undirected.distinct())
-    labels = _cut_lineage(nodes.select(F.col("item"), F.col("item").alias("component")))
-    for _ in range(max_iterations):
-        offers = (undirected.join(labels.select(F.col("item").alias("src"), "component"), "src")
-                  .groupBy(F.col("dst").alias("item")).agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offers, "item", "left")
-                   .select("item", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                           (F.col("_offer") < F.col("component")).alias("_changed")))
-        updated = _cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    left = _cut_lineage(links.where(F.col("src") != F.col("dst")).select("src", "dst"))
+    moves = []
+    while not left.isEmpty():
+        turn = F.lit(len(moves))
+        order = lambda c: F.struct(F.xxhash64(c, turn).alias("draw"), F.col(c).alias("node"))
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = both.groupBy("src").agg(F.min(order("dst")).alias("first"))
+        moved = _cut_lineage(first.select(F.col("src").alias("node"), F.least("first", order("src"))["node"].alias("to")))
+        moves.append(moved)
+        at = lambda name: moved.select(F.col("node").alias(name), F.col("to").alias(f"{name}_to"))
+        left = _cut_lineage(left.join(at("src"), "src").join(at("dst"), "dst").where("src_to != dst_to")
+                            .select(F.col("src_to").alias("src"), F.col("dst_to").alias("dst")).distinct())
+    if not moves:
+        return left.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    ends = moves[-1]
+    for moved in reversed(moves[:-1]):
+        later = ends.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        ends = moved.join(later, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+    ends = _cut_lineage(ends)
+    smallest = ends.groupBy("to").agg(F.min("node").alias("component"))
+    return ends.join(smallest, "to").select("node", "component")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(item, component, component_size)`` for every row of ``nodes`` (item):
+    the smallest item reachable from it over ``edges``, itself included."""
+    linked = linked_components(edges).select(F.col("node").alias("item"), "component")
+    labels = nodes.join(linked, "item", "left").select("item", F.coalesce("component", "item").alias("component"))
     # Sizes come from a map-side combined count joined back, so one large
     # component is never gathered into a single window task.
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
