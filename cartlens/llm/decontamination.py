@@ -26,14 +26,31 @@ _SPACED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _SEQUENCE = 3
 
 
+@dataclass(frozen=True)
+class Item:
+    item_id: object
+    question: list[bytes]
+    answer: list[bytes]
+
+
 def folded_words(text: str) -> list[bytes]:
     """Lower-cased words without ASCII punctuation."""
     return text.lower().encode("utf-8", "replace").translate(_SPACED).split()
 
 
-def _sequences(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    width = min(_SEQUENCE, len(words))
-    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if words else set()
+def _sequences(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
+
+
+def overlaps(item: Item, passage: list[bytes]) -> tuple[float, float]:
+    """Shares of the question's and of the answer's word sequences that stand
+    in ``passage``.  A part too short for one takes in words of the other."""
+    both = item.question + item.answer
+    width = min(_SEQUENCE, len(both))
+    held = _sequences(passage, width)
+    question = _sequences(item.question if len(item.question) >= width else both[:width], width)
+    answer = _sequences(item.answer if len(item.answer) >= width else both[-width:], width)
+    return len(question & held) / len(question), len(answer & held) / len(answer)
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -42,13 +59,6 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return offset + np.arange(counts.sum())
 
 
-@dataclass(frozen=True)
-class Item:
-    item_id: object
-    question: list[bytes]
-    answer: list[bytes]
-
-
 class ItemIndex:
     """BM25 inverted index of benchmark items with block maxima.
 
@@ -129,11 +139,7 @@ def leaks(index: ItemIndex, texts: list[bytes], threshold: float, overlap: float
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
     for passage, item, score in index.search(pairs // len(index.terms), pairs % len(index.terms), n_passages, threshold):
         text, start = starts[passage]
-        held = _sequences(words[text][max(start - length, 0):start + 2 * length])
-        question, answer = _sequences(index.items[item].question), _sequences(index.items[item].answer)
-        if answer and len(index.items[item].answer) < _SEQUENCE:  # too short to tell alone: take what leads to it
-            answer = _sequences((index.items[item].question + index.items[item].answer)[-_SEQUENCE:])
-        shares = [len(part & held) / len(part) if part else 1.0 for part in (question, answer)]
+        shares = overlaps(index.items[item], words[text][max(start - length, 0):start + 2 * length])
         if min(shares) >= overlap:
             best[text, item] = max(best.get((text, item), (0.0, 0.0, 0.0)), (score, *shares))
     return [(*key, *value) for key, value in sorted(best.items())]

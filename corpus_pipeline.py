@@ -18,7 +18,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents in one of the languages that the corpus itself labels.  A text
     goes if it is null, has no letter, or is like none of the languages."""
     judged = identify_language(docs, learn_profiles(docs), lang_col="_language", score_col="_likeness")
-    return judged.where("_language != 'und' and _likeness >= 0.2").drop("_language", "_likeness")
+    return judged.where("_language != 'und' and _likeness >= 0.1").drop("_language", "_likeness")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
