@@ -182,14 +182,12 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, o
     found = spark.createDataFrame([], schema)
     item_arrow = pa.string() if item_type == "string" else pa.int64()
     for index in item_blocks(items):
-        shared = spark.sparkContext.broadcast(index)
-
-        def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, "text"):
-                hits = leaks(shared.value, raw_texts(batch, "text"), threshold, overlap)
+                hits = leaks(index, raw_texts(batch, "text"), threshold, overlap)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array([h[0] for h in hits], pa.int32())),
-                    pa.array([shared.value.items[h[1]].item_id for h in hits], item_arrow),
+                    pa.array([index.items[h[1]].item_id for h in hits], item_arrow),
                     *(pa.array([h[k] for h in hits], pa.float64()) for k in (2, 3, 4))],
                     names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
