@@ -42,7 +42,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark table."""
+    """Documents that hold no item of the benchmark table.  A row without a
+    doc_id can't be told from others and stays."""
     leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(materialize(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
 
