@@ -1,64 +1,26 @@
-"""Approximate operators with stated error bounds: heavy hitters with
-bounded memory (Misra-Gries summaries) and hash-based basket sampling."""
+"""Approximate operators with stated error bounds: frequent values by bounded
+sketches, and hash-based basket sampling."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], key_cols: Sequence[str], capacity: int) -> Iterator[pd.DataFrame]:
-    """One pass over a partition keeping at most ``capacity`` counters.
-
-    Each counter undercounts its key by at most (weight seen) / (capacity + 1).
-    Emits the counters and, in a row with null keys, the weight the partition saw.
-    """
-    counters: dict = {}
-    seen = 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        seen += int(pdf["weight"].sum())
-        grouped = pdf.groupby(list(key_cols), sort=False, dropna=False)["weight"].sum()
-        for key, w in grouped.items():
-            counters[key] = counters.get(key, 0) + int(w)
-        if len(counters) > capacity:
-            # Subtract the (capacity+1)-th largest count from all and drop the non-positive.
-            values = sorted(counters.values(), reverse=True)
-            cut = values[capacity]
-            counters = {k: v - cut for k, v in counters.items() if v > cut}
-    keys = list(counters.keys())
-    data = {}
-    for i, c in enumerate(key_cols):
-        data[c] = [k[i] if isinstance(k, tuple) else k for k in keys]
-    data["count"] = list(counters.values())
-    out = pd.DataFrame(data, columns=[*key_cols, "count"])
-    tail = pd.DataFrame({**{c: [None] for c in key_cols}, "count": [seen]})
-    yield pd.concat([out, tail], ignore_index=True)
-
-
-def heavy_hitters(rows: DataFrame, key_cols: Sequence[str], capacity: int,
-                  weight: Column | None = None) -> tuple[DataFrame, int]:
-    """Approximate counts of frequent keys with at most ``capacity`` counters per task.
+def frequent_values(rows: DataFrame, col: str, share: float, tracked: int, counted: Column | None = None) -> DataFrame:
+    """``(value, est)`` for the values of ``col`` on at least ``share`` of all
+    rows, or of those for which ``counted`` holds.  Nulls are no value.
 
-    Per-task summaries are summed per key, so an estimate is at most the true
-    count and at least the true count minus total weight / (capacity + 1).
-    Returns (``key columns, est``, exact total weight).  Keys must not be null.
-    The summaries hold at most ``capacity`` rows per task and are kept for
-    the two reads.
+    One pass fills a sketch of ``tracked`` counters in each task.  It raises an
+    error if more values could reach the share than it returns.
     """
-    keys = list(key_cols)
-    weighted = rows.select(*keys, (weight if weight is not None else F.lit(1)).cast("long").alias("weight"))
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in weighted.schema.fields if f.name in keys)
-    summaries = weighted.mapInPandas(lambda it: _misra_gries(it, keys, capacity),
-                                     f"{key_schema}, count long").persist()
-    total = summaries.where(F.col(keys[0]).isNull()).agg(F.sum("count")).first()[0] or 0
-    counts = (summaries.where(F.col(keys[0]).isNotNull()).groupBy(*keys)
-              .agg(F.sum("count").cast("double").alias("est")))
-    return counts, int(total)
+    n = F.count_if(counted) if counted is not None else F.count(F.lit(1))
+    found = rows.agg(n.alias("n"), F.expr(f"approx_top_k(`{col}`, {min(tracked, 10_000)}, {tracked})").alias("top"))
+    least = F.col("n") * share
+    cut_off = (F.size("top") >= min(tracked, 10_000)) & (F.element_at("top", -1)["count"] >= least)
+    checked = F.when(cut_off, F.raise_error(F.lit("more frequent values than the sketch returns"))).otherwise(F.col("top"))
+    return (found.withColumn("top", checked.cast(found.schema["top"].dataType)).select("n", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= least)).select(F.col("item").alias("value"), F.col("count").alias("est")))
 
 
 def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

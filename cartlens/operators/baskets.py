@@ -44,37 +44,21 @@ def basket_items(lines: DataFrame, keys: str | Sequence[str] = "order_id",
         F.array_sort(F.collect_list(F.when(F.col("_net") > 0, F.col(item)))).alias("items"))
 
 
-def item_labels(baskets: DataFrame, max_items: int = 10_000) -> list[str]:
-    """Every item held by some basket, in code-point order.
-
-    The labels are the only values taken to the driver; more than
-    ``max_items`` distinct items is refused rather than building an unbounded
-    matrix.
-    """
-    rows = (baskets.select(F.explode("items").alias("item")).distinct()
-            .orderBy("item").limit(max_items + 1).collect())
-    if len(rows) > max_items:
-        raise ValueError(f"basket matrix would have more than {max_items} item columns")
-    return [r[0] for r in rows]
+def item_labels(baskets: DataFrame) -> DataFrame:
+    """One row with ``labels``: every item held by some basket, in code-point order."""
+    items = baskets.select(F.explode("items").alias("item")).distinct()
+    return items.agg(F.array_sort(F.collect_list("item")).alias("labels"))
 
 
-def basket_matrix_long(baskets: DataFrame, labels: Sequence[str], key: str = "order_id") -> DataFrame:
+def basket_matrix_long(baskets: DataFrame, labels: DataFrame, key: str = "order_id") -> DataFrame:
     """Long form of the 0/1 basket-by-item matrix: ``(key, item, present)``.
 
-    ``labels`` is the bounded item universe (see ``item_labels``); it travels
-    inside the plan as a literal array, so each basket expands locally with no
-    join and no shuffle.
+    ``labels`` is the one row of ``item_labels``.  It joins every basket, which
+    then expands locally; the labels never pass through Spark's driver.
     """
-    universe = F.array(*[F.lit(x) for x in labels]).cast("array<string>")
-    cells = F.transform(universe, lambda x: F.struct(
+    cells = F.transform("labels", lambda x: F.struct(
         x.alias("item"), F.array_contains(F.col("items"), x).cast("int").alias("present")))
-    return baskets.select(key, F.inline(cells))
-
-
-def basket_matrix_wide(baskets: DataFrame, labels: Sequence[str], key: str = "order_id") -> DataFrame:
-    """Wide form: one 0/1 column per item, columns in code-point order of the item."""
-    return baskets.select(key, *[F.array_contains(F.col("items"), F.lit(x)).cast("int").alias(x)
-                                 for x in labels])
+    return baskets.crossJoin(labels).select(key, F.inline(cells))
 
 
 def sessions(events: DataFrame, entity: str, ts: str, gap_minutes: int, order_key: Sequence[str] = (),
@@ -134,7 +118,3 @@ def order_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return spans.join(items, ["user_id", "session_start"], "left").select(
         "user_id", "session_start", "session_end", "order_count",
         F.coalesce(F.col("items"), F.array().cast("array<string>")).alias("items"))
-
-
-def basket_size_column(items: Column) -> Column:
-    return F.size(items)

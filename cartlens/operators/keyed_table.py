@@ -1,27 +1,17 @@
 """A folder-backed table that keeps the latest version of every key.
 
-Writes are appends: each merge writes the incoming rows (already reduced to
-their latest version per key) into a new ``commit=<n>`` part, then records
-the commit and the batch keys it applied in a small commit log.  Reads take
-the committed parts and keep the greatest version per key, so a correction
-that arrives weeks late still wins, and replaying a batch changes nothing.
-
-* A part without a commit record (a crash between the two writes) is ignored
-  and overwritten by the next merge.
-* Batch keys already in the log are skipped, so a restart can resubmit
-  everything after its last known batch, or even before it.
-* ``compact`` folds every committed part into one base part; later reads
-  start from the newest base.
-
-Everything goes through Spark's readers and writers, so the folder can live
-on any file system the cluster reads (HDFS, object stores).
+A merge only appends: rows go to a folder of their batch, and reading keeps the
+greatest version of each key.  So nothing is lost or applied twice when a batch
+runs again, with the same rows or with more, or when a job restarts from an
+older point or under a new checkpoint.  A failed write leaves nothing behind.
+
+``compact`` writes the table's rows once into the next generation of the table;
+later merges and reads use the newest generation that is complete.  Earlier ones
+stay for readers that still use them, until a retention rule removes them.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,66 +21,37 @@ from cartlens.operators.versions import latest_version
 class LatestVersionTable:
     def __init__(self, spark: SparkSession, root: str, key: str = "line_id", version_col: str = "ingested_at"):
         self.spark, self.root, self.key, self.version_col = spark, root, key, version_col
-        self.parts_path = os.path.join(root, "parts")
-        self.log_path = os.path.join(root, "_commits")
-
-    def _commits(self) -> list[dict]:
-        """The commit log: one small record per merge, so its size follows the
-        number of merges, not rows."""
-        try:
-            rows = (self.spark.read.schema("seq long, batches array<string>, base boolean")
-                    .option("recursiveFileLookup", "true").json(self.log_path).collect())
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-
-    def applied_batches(self) -> set[str]:
-        return {b for c in self._commits() for b in (c["batches"] or [])}
-
-    def _commit(self, seq: int, batches: list[str], base: bool) -> None:
-        record = json.dumps({"seq": seq, "batches": batches, "base": base})
-        (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(os.path.join(self.log_path, f"commit-{seq:012d}")))
 
-    def merge(self, rows: DataFrame, batch_col: str | None = None, batch_key: str | None = None) -> int:
-        """Upsert ``rows``; skip batches already applied.  Returns the commit
-        sequence number, or -1 when nothing was new."""
-        commits = self._commits()
-        applied = {b for c in commits for b in (c["batches"] or [])}
-        if batch_col is not None:
-            keys = [r[0] for r in rows.select(F.col(batch_col).cast("string")).distinct().collect()]
-            pending_keys = sorted(k for k in keys if k not in applied)
-            if not pending_keys:
-                return -1
-            incoming = rows.where(F.col(batch_col).cast("string").isin(pending_keys)).drop(batch_col)
-        else:
-            if batch_key is None:
-                raise ValueError("give batch_col or batch_key")
-            if batch_key in applied:
-                return -1
-            pending_keys, incoming = [batch_key], rows
-        seq = (commits[-1]["seq"] + 1) if commits else 0
-        reduced = latest_version(incoming, self.key, self.version_col)
-        reduced.write.mode("overwrite").parquet(os.path.join(self.parts_path, f"commit={seq}"))
-        self._commit(seq, pending_keys, base=False)
-        return seq
+    def generation(self) -> int | None:
+        """The newest complete generation; None for a table without data."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(f"{self.root}/generation=*/_SUCCESS")
+        found = done.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(done) or []
+        return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=None)
+
+    def _path(self, generation: int) -> str:
+        return f"{self.root}/generation={generation}"
+
+    def merge(self, rows: DataFrame, batch: str | F.Column) -> None:
+        """Upsert ``rows``.  ``batch`` names their batch, or is a column that does."""
+        name = F.lit(batch) if isinstance(batch, str) else batch.cast("string")
+        # A file or a few for each batch, however many batches come at once.
+        (rows.withColumn("batch", name).hint("rebalance", "batch").write.mode("append").partitionBy("batch").parquet(self._path(self.generation() or 0)))
+
+    def _stored(self) -> DataFrame:
+        generation = self.generation()
+        if generation is None:
+            raise FileNotFoundError(f"no data in {self.root}")
+        return self.spark.read.option("recursiveFileLookup", False).parquet(self._path(generation))
+
+    def last_batch(self) -> str | None:
+        """The greatest batch name merged since the table was last compacted: a
+        daily job that restarts goes on from that day."""
+        return self._stored().agg(F.max(F.col("batch").cast("string"))).first()[0]
 
     def read(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"no committed data in {self.root}")
-        bases = [c["seq"] for c in commits if c["base"]]
-        first = bases[-1] if bases else 0
-        live = [c["seq"] for c in commits if c["seq"] >= first]
-        parts = self.spark.read.parquet(self.parts_path).where(F.col("commit").isin(live)).drop("commit")
-        return latest_version(parts, self.key, self.version_col)
+        return latest_version(self._stored().drop("batch"), self.key, self.version_col)
 
-    def compact(self) -> int:
-        commits = self._commits()
-        seq = commits[-1]["seq"] + 1
-        current = self.read()
-        current.write.mode("overwrite").parquet(os.path.join(self.parts_path, f"commit={seq}"))
-        self._commit(seq, [], base=True)
-        return seq
+    def compact(self) -> None:
+        last, rows = self.last_batch(), self.read()
+        rows.withColumn("batch", F.lit(last)).write.mode("overwrite").partitionBy("batch").parquet(self._path(self.generation() + 1))

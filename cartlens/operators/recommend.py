@@ -4,8 +4,7 @@ A rule fires on a basket when its antecedents are a subset of the basket.
 Catalyst cannot derive an equi-key from a subset test, so the join supplies
 one: each basket item is paired only with rules whose *first* antecedent item
 it is, and the subset test then runs on those pairs.  Every (basket, rule)
-pair is met at most once and the rules side is broadcast when its counted
-size is small.
+pair is met at most once.  Spark broadcasts the rules if their size allows.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ from pyspark.sql import functions as F
 from cartlens.functions.items import clean_item_set, label, rule_text
 from cartlens.functions.numeric import round_half_even
 
-_DEFAULT_BROADCAST_RULES = 500_000
-
-
 def matchable_rules(rules: DataFrame, round_metrics: bool = True, places: int = 4,
                     extra_cols: Sequence[str] = ()) -> DataFrame:
     """Rules ready for matching: sorted item arrays, labels and the three
@@ -35,22 +31,21 @@ def matchable_rules(rules: DataFrame, round_metrics: bool = True, places: int =
 
 
 def rule_matches(baskets: DataFrame, rules: DataFrame, id_cols: Sequence[str],
-                 join_cols: Sequence[str] = (), rules_rows: int | None = None,
-                 broadcast_rules: int = _DEFAULT_BROADCAST_RULES) -> DataFrame:
+                 join_cols: Sequence[str] = ()) -> DataFrame:
     """Every firing rule on every basket, one row per consequent item not held.
 
     ``baskets``: id columns, optional ``join_cols`` (e.g. the item level) and
     ``items``.  ``rules``: output of ``matchable_rules`` with the same
     ``join_cols``.  Null elements are ignored and repeated items count once.
+    A rule without antecedents fires on every basket that holds an item.
     """
     ids, on = list(id_cols), list(join_cols)
     held = baskets.select(*ids, *on, clean_item_set(F.col("items")).alias("items"))
-    starts = held.select(*ids, *on, "items", F.explode("items").alias("_first"))
-    keyed = rules.withColumn("_first", F.element_at("antecedents", 1))
-    if rules_rows is None:
-        rules_rows = keyed.count()
-    side = F.broadcast(keyed) if rules_rows <= broadcast_rules else keyed
-    fired = (starts.join(side, on + ["_first"])
+    # No item is an empty text, so that key stands for "no antecedent".
+    starts = (held.where(F.size("items") > 0)
+              .select(*ids, *on, "items", F.explode(F.concat(F.array(F.lit("")), "items")).alias("_first")))
+    keyed = rules.withColumn("_first", F.coalesce(F.get("antecedents", F.lit(0)), F.lit("")))
+    fired = (starts.join(keyed, on + ["_first"])
              .where(F.size(F.array_except("antecedents", "items")) == 0))
     return fired.select(*ids, *on, "antecedent_label", "consequent_label",
                         F.explode(F.array_except("consequents", "items")).alias("recommended_item"),
@@ -75,12 +70,11 @@ def rank_recommendations(matches: DataFrame, id_cols: Sequence[str], top_k: int
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, id_cols: Sequence[str], top_k: int = 5,
-              join_cols: Sequence[str] = (), keep_unmatched: bool = True,
-              rules_rows: int | None = None) -> DataFrame:
+              join_cols: Sequence[str] = (), keep_unmatched: bool = True) -> DataFrame:
     """Top-k recommendations per basket.  With ``keep_unmatched`` every basket
     appears; one without a recommendation gets one row of nulls."""
     ids = list(id_cols)
-    matches = rule_matches(baskets, rules, ids, join_cols, rules_rows)
+    matches = rule_matches(baskets, rules, ids, join_cols)
     ranked = rank_recommendations(matches, ids, top_k)
     if not keep_unmatched:
         return ranked

@@ -3,7 +3,7 @@ baskets, the basket matrix and basket-size profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators import baskets as basket_ops
@@ -58,9 +58,8 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of synthetic baskets and mean rows per basket."""
-    assigned = synthetic.synthetic_baskets(_segment_input(spark, data_dir), 5, 42)
-    return assigned.agg(F.count_distinct("basket_id").alias("n_baskets"),
-                        F.count("basket_id").alias("_rows")).select(
+    sizes = segment_sizes(spark, data_dir)
+    return sizes.agg(F.coalesce(F.sum(F.ceil(F.col("rows") / 5)), F.lit(0)).alias("n_baskets"), F.sum("rows").alias("_rows")).select(
         "n_baskets", F.try_divide(F.col("_rows").cast("double"), F.col("n_baskets").cast("double"))
         .alias("avg_rows_per_basket"))
 
@@ -72,7 +71,7 @@ def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0/1 basket-by-category matrix in long form."""
-    baskets = order_baskets(spark, data_dir).persist()
+    baskets = order_baskets(spark, data_dir)
     lines = tables.order_lines(spark, data_dir)
     universe = lines.where(F.col("product_category").isNotNull()).select(
         F.array(F.col("product_category")).alias("items"))
@@ -96,11 +95,9 @@ def basket_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order baskets hold each number of distinct categories."""
-    baskets = order_baskets(spark, data_dir).persist()
-    total = baskets.count()
-    return (baskets.groupBy(F.size("items").cast("int").alias("size"))
-            .agg(F.count(F.lit(1)).alias("baskets"))
-            .withColumn("share", F.col("baskets") / F.lit(total)).orderBy("size"))
+    sizes = (order_baskets(spark, data_dir).groupBy(F.size("items").cast("int").alias("size"))
+             .agg(F.count(F.lit(1)).alias("baskets")))
+    return sizes.withColumn("share", F.col("baskets") / F.sum("baskets").over(Window.partitionBy())).orderBy("size")
 
 
 def session_baskets(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:

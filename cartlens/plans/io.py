@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import mining
 from cartlens.plans import rules as rule_jobs
-from cartlens.session import work_dir
+from cartlens.session import materialize, work_dir
 from cartlens.sources import rules_csv, tables
-from cartlens.sources.feed import parse_feed
+from cartlens.sources.feed import parse_lines, split_parsed
 
 TRANSACTION_COLUMNS = ["file_name", "line_no", "order_id", "user_id", "product_id", "product_name",
                        "product_category", "quantity", "item_price", "order_timestamp",
@@ -31,7 +31,7 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
 def load_transactions(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed transactions from the raw export lines at ``path``; lines that do
     not parse go to the quarantine table at ``quarantine_path`` when given."""
-    good, bad = parse_feed(read_feed_lines(spark, path))
+    good, bad = split_parsed(materialize(parse_lines(read_feed_lines(spark, path)), "parsed-lines"))
     if quarantine_path is not None:
         bad.write.mode("overwrite").parquet(quarantine_path)
     return good.select(*TRANSACTION_COLUMNS)
@@ -52,6 +52,6 @@ def export_rules(rules: DataFrame, path: str) -> DataFrame:
 def write_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept order rules exported as CSV (twice, to show overwrite) and read back."""
     path = os.path.join(work_dir(spark, "write_rules"), "association_rules")
-    top = rule_jobs.top_rules(spark, data_dir).persist()
+    top = materialize(rule_jobs.top_rules(spark, data_dir), "top-rules")
     export_rules(top, path)
     return export_rules(top, path)

@@ -10,6 +10,7 @@ from cartlens.functions.items import label
 from cartlens.operators import graph, mining, pairs
 from cartlens.plans import rules as rule_jobs
 from cartlens.plans.common import order_baskets
+from cartlens.session import materialize
 
 
 def order_pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +37,16 @@ def rule_scatter(spark: SparkSession, data_dir: str, top_n: int = 50) -> DataFra
                       (F.col("lift") * 80).alias("point_size"))
 
 
-def lift_matrix(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame:
-    """Antecedent-by-consequent max lift of the strongest rules, restricted to
-    the ``top_n`` labels each way and zero-filled (heatmap data).
+def lift_table(top: DataFrame, top_n: int = 15) -> DataFrame:
+    """Antecedent-by-consequent max lift of ranked rules, restricted to the
+    ``top_n`` labels each way and zero-filled (heatmap data).
 
     The kept labels number at most ``top_n`` per side, so they and the
     ``top_n x top_n`` grid are small by construction.
     """
-    top = rule_jobs.top_rules(spark, data_dir).where(F.col("rank") <= 5 * top_n)
-    formatted = mining.format_rules(top)
-    cells = (formatted.groupBy(F.col("antecedents").alias("antecedent"), F.col("consequents").alias("consequent"))
-             .agg(F.max("lift").alias("lift"))).persist()
+    formatted = mining.format_rules(top.where(F.col("rank") <= 5 * top_n))
+    cells = materialize(formatted.groupBy(F.col("antecedents").alias("antecedent"), F.col("consequents").alias("consequent"))
+                        .agg(F.max("lift").alias("lift")), "lift-table")
 
     def leaders(side: str) -> list[str]:
         rows = (cells.groupBy(side).agg(F.max("lift").alias("_m"))
@@ -54,12 +54,17 @@ def lift_matrix(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFram
         return [r[0] for r in rows]
 
     keep_rows, keep_cols = leaders("antecedent"), leaders("consequent")
-    grid = spark.createDataFrame([(a, c) for a in keep_rows for c in keep_cols],
-                                 "antecedent string, consequent string")
+    grid = top.sparkSession.createDataFrame([(a, c) for a in keep_rows for c in keep_cols],
+                                            "antecedent string, consequent string")
     return (grid.join(cells, ["antecedent", "consequent"], "left")
             .select("antecedent", "consequent", F.coalesce("lift", F.lit(0.0)).alias("lift")))
 
 
+def lift_matrix(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame:
+    """The lift table of the strongest order rules."""
+    return lift_table(rule_jobs.top_rules(spark, data_dir), top_n)
+
+
 def rule_graph_edges(spark: SparkSession, data_dir: str, top_n: int = 30) -> DataFrame:
     """Directed edges of the top rules, weighted by lift and confidence."""
     top = rule_jobs.top_rules(spark, data_dir).where(F.col("rank") <= top_n)

@@ -73,23 +73,17 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(valid_lines(spark, data_dir), os.path.join(out, "valid"), os.path.join(out, "quarantine"))
 
 
-def merge_daily_batches(table: LatestVersionTable, lines: DataFrame, days_per_commit: int = 92) -> None:
-    """Upsert order lines into ``table`` by UTC arrival date, oldest first,
-    ``days_per_commit`` days per commit.  Days already applied are skipped."""
-    dated = lines.withColumn("_day", utc_date(F.col("ingested_at")))
-    days = sorted(r[0] for r in dated.select("_day").distinct().collect())
-    applied = table.applied_batches()
-    todo = [d for d in days if str(d) not in applied]
-    for start in range(0, len(todo), days_per_commit):
-        chunk = todo[start:start + days_per_commit]
-        table.merge(dated.where(F.col("_day").isin(chunk)), batch_col="_day")
+def merge_arrivals(table: LatestVersionTable, lines: DataFrame) -> None:
+    """Upsert order lines into ``table``, a batch for each UTC arrival date.
+    One day and a backfill of many days are the same call."""
+    table.merge(lines, utc_date(F.col("ingested_at")))
 
 
 def merge_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A clean order-line table kept current by daily upserts; replaying a
-    day afterwards changes nothing."""
+    """A clean order-line table kept current by daily upserts.  After a restart
+    the job goes on from the last recorded day, which is merged once more."""
     table = LatestVersionTable(spark, work_dir(spark, "merge_line_corrections"))
     lines = tables.order_lines(spark, data_dir)
-    merge_daily_batches(table, lines)
-    merge_daily_batches(table, lines)
+    merge_arrivals(table, lines)
+    merge_arrivals(table, lines.where(utc_date(F.col("ingested_at")).cast("string") >= table.last_batch()))
     return table.read().select(*ORDER_LINE_COLUMNS)

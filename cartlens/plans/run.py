@@ -10,37 +10,42 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.items import label
 from cartlens.operators import graph, itemsets, mining, recommend, reports, synthetic
-from cartlens.operators.baskets import basket_items, basket_matrix_long, item_labels
+from cartlens.operators.baskets import basket_items, item_column
 from cartlens.operators.features import add_time_features
 from cartlens.plans.baskets import size_summary
 from cartlens.plans.common import DEFAULTS, MiningParams
+from cartlens.plans.network import lift_table
 from cartlens.session import work_dir
 from cartlens.sources import rules_csv, tables
+from cartlens.sources.csv_files import read_transactions_csv
 
 # Demo shopping baskets for the run's recommendation step.
 DEMO_BASKETS = [["Pantry", "Bakery"], ["Dairy & Eggs", "Fresh Produce"], ["Cleaning Supplies"],
                 ["Snacks", "Beverages"]]
 
 
-def synthetic_category_baskets(lines: DataFrame, basket_size: int = 5, seed: int = 42) -> DataFrame:
+def synthetic_item_baskets(lines: DataFrame, level: str = "category", basket_size: int = 5, seed: int = 42) -> DataFrame:
     assigned = synthetic.synthetic_baskets(lines, basket_size, seed)
-    return basket_items(assigned.where(F.col("basket_id").isNotNull()), "basket_id")
+    return basket_items(assigned.where(F.col("basket_id").isNotNull()), "basket_id", item_column(level))
 
 
 def synthetic_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic baskets of five by category, described by their distinct categories."""
-    baskets = synthetic_category_baskets(tables.order_lines(spark, data_dir))
+    baskets = synthetic_item_baskets(tables.order_lines(spark, data_dir))
     return size_summary(baskets.select(F.size("items").alias("size")))
 
 
-def run_basket_analysis(spark: SparkSession, lines: DataFrame, out_dir: str,
-                        params: MiningParams = DEFAULTS, basket_size: int = 5, seed: int = 42,
+def run_basket_analysis(lines: DataFrame, baskets: DataFrame, out_dir: str, params: MiningParams = DEFAULTS,
                         top_k: int = 5) -> DataFrame:
-    """Profile, enrich, build synthetic baskets, mine and export rules, write
-    the report tables and demo recommendations under ``out_dir``.
+    """Profile ``lines``, mine and export the rules of ``baskets``, and write the
+    report tables and demo recommendations under ``out_dir``.
 
-    Returns a manifest: one row per written table with its row count.
+    ``baskets`` has one id column and ``items``, at the item level that
+    ``params`` names.  Returns a manifest: one row per written table with its
+    row count.
     """
+    spark = lines.sparkSession
+    item_column(params.level)  # an unknown level fails before anything is written
     written: list[tuple[str, int]] = []
 
     def save(name: str, df: DataFrame) -> DataFrame:
@@ -50,18 +55,15 @@ def run_basket_analysis(spark: SparkSession, lines: DataFrame, out_dir: str,
         written.append((name, back.count()))
         return back
 
-    lines = lines.persist()
     save("summary", reports.dataset_summary(lines))
-    save("time_features", add_time_features(lines).select("line_id", "hour", "day_of_week", "month", "is_weekend"))
-    baskets = save("baskets", synthetic_category_baskets(lines, basket_size, seed))
-    save("basket_matrix", basket_matrix_long(baskets, item_labels(baskets), "basket_id"))
-    found = mining.frequent_itemsets(baskets, params.min_support).persist()
-    save("frequent_itemsets", found.drop("n_baskets"))
+    save("time_features", add_time_features(lines).groupBy("month", "day_of_week", "is_weekend", "hour")
+         .agg(F.count(F.lit(1)).alias("rows")))
+    baskets = save("baskets", baskets)
+    found = save("frequent_itemsets", mining.frequent_itemsets(baskets, params.min_support))
     scored = mining.prune_rules(mining.rule_metrics(mining.association_rules(found)), params.metric,
                                  params.min_threshold)
     top = save("top_rules", mining.top_rules(scored, params.min_confidence, params.min_lift, params.max_rules))
-    formatted = mining.format_rules(top)
-    rules_csv.write_rules_csv(formatted, os.path.join(out_dir, "association_rules_csv"))
+    rules_csv.write_rules_csv(mining.format_rules(top), os.path.join(out_dir, "association_rules_csv"))
     save("category_counts", reports.category_counts(lines))
     save("revenue_by_category", reports.revenue_by_category(lines))
     save("reorder_rate", reports.reorder_rate(lines))
@@ -71,17 +73,26 @@ def run_basket_analysis(spark: SparkSession, lines: DataFrame, out_dir: str,
     save("rule_scatter", top.select("rank", label(F.col("antecedents")).alias("antecedents"),
                                     label(F.col("consequents")).alias("consequents"), "support", "confidence",
                                     "lift", (F.col("lift") * 80).alias("point_size")))
+    save("lift_table", lift_table(top))
     edges = save("rule_graph_edges", graph.rule_graph_edges(mining.format_rules(top.where(F.col("rank") <= 30))))
     save("rule_graph_nodes", graph.rule_graph_nodes(edges))
     demo = spark.createDataFrame(list(enumerate(DEMO_BASKETS)), "basket_id int, items array<string>")
-    save("demo_recommendations", recommend.recommend(demo, recommend.matchable_rules(top), ["basket_id"], top_k,
-                                                     rules_rows=params.max_rules or 0))
+    save("demo_recommendations", recommend.recommend(demo, recommend.matchable_rules(top), ["basket_id"], top_k))
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
 def basket_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run over the order lines; the synthetic baskets mine with a
     1% support floor, since pseudo-baskets of five rarely repeat a set."""
-    out = work_dir(spark, "basket_analysis_run")
     params = replace(DEFAULTS, min_support=0.01, min_confidence=0.1, min_lift=1.0)
-    return run_basket_analysis(spark, tables.order_lines(spark, data_dir), out, params)
+    lines = tables.order_lines(spark, data_dir)
+    return run_basket_analysis(lines, synthetic_item_baskets(lines, params.level), work_dir(spark, "basket_analysis_run"), params)
+
+
+def analyze_csv(spark: SparkSession, path: str, out_dir: str, params: MiningParams = DEFAULTS) -> DataFrame:
+    """The whole run over the CSV files at ``path``, with orders as baskets.
+    Returns the lift table with its ``level``."""
+    item = item_column(params.level)
+    lines = read_transactions_csv(spark, path)
+    run_basket_analysis(lines, basket_items(lines, "order_id", item), out_dir, params)
+    return spark.read.parquet(os.path.join(out_dir, "lift_table")).select(F.lit(params.level).alias("level"), "antecedent", "consequent", "lift")

@@ -23,8 +23,7 @@ TRANSACTION_SCHEMA = [
 TRANSACTION_DDL = ", ".join(f"{name} {dtype}" for name, dtype in TRANSACTION_SCHEMA)
 
 _BYTE_ORDER_MARK = "﻿"
-# A comma followed by an even number of quotes up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_FIELD_END = "\uffff"  # a noncharacter, which no text holds
 _INTEGER = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 _DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -37,6 +36,19 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(trimmed)
 
 
+def _split_fields(line: Column) -> Column:
+    """Split at the commas that have an even number of quotes after them.  The
+    pieces between quotes are looked at once each, however many there are."""
+    def join(pieces: Column) -> Column:
+        outside = lambda i: (F.size(pieces) - 1 - i) % 2 == 0
+        return F.array_join(F.transform(pieces, lambda piece, i: F.when(
+            outside(i), F.replace(piece, F.lit(","), F.lit(_FIELD_END))).otherwise(piece)), '"')
+
+    # Inside a one-element array the pieces are made once, not once for each piece.
+    marked = F.transform(F.array(F.split(line, '"')), join)[0]
+    return F.when(line.contains('"'), F.split(marked, _FIELD_END)).otherwise(F.split(line, ","))
+
+
 def _typed(dtype: str, raw: Column) -> Column:
     """The field parsed to ``dtype``, or null when it does not parse."""
     if dtype in ("bigint", "int"):
@@ -55,17 +67,17 @@ def _typed(dtype: str, raw: Column) -> Column:
     return raw.cast(dtype)
 
 
-def parse_feed(lines: DataFrame, persist: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines ``(file_name, line_no, line)`` into (transactions, quarantine).
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse raw lines ``(file_name, line_no, line)``: each data line with its
+    transaction in ``row``, or with the ``reason`` why it has none.
 
-    Line 1 of every file is the header and lines empty after trimming are
-    skipped.  The quarantine keeps ``file_name, line_no, line, reason``.
-    With ``persist`` the parsed lines are cached, so the two outputs parse once.
+    Line 1 of every file is the header; it and lines empty after trimming are
+    skipped.
     """
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + _BYTE_ORDER_MARK, "")).otherwise(F.col("line"))
     data = (lines.withColumn("_text", text)
             .where((F.col("line_no") != 1) & (F.trim(F.col("_text")) != ""))
-            .withColumn("_fields", F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES)))
+            .withColumn("_fields", _split_fields(F.col("_text"))))
     # Three projections, each referring to the previous one's columns: the
     # unquoted fields, their typed values, then the row and its reason.  Kept
     # apart, every field is unquoted and parsed once and the generated code
@@ -84,10 +96,14 @@ def parse_feed(lines: DataFrame, persist: bool = True) -> tuple[DataFrame, DataF
     count_ok = F.col("_n") == n
     reason = F.when(~count_ok, F.concat(F.lit("field_count_"), F.col("_n").cast("string"))) \
         .otherwise(F.coalesce(*checks))
-    parsed = typed.select("file_name", "line_no", "line", F.when(count_ok, F.struct(*values)).alias("_row"),
-                          reason.alias("reason"))
-    if persist:
-        parsed = parsed.persist()
-    good = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "_row.*")
+    return typed.select("file_name", "line_no", "line", F.when(count_ok, F.struct(*values)).alias("row"),
+                        reason.alias("reason"))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(transactions, quarantine) of parsed lines.  Store the parsed lines first:
+    over a plan that still has to parse, both outputs would parse every line, and
+    Spark would move their filters into the parsing."""
+    good = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "row.*")
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return good, bad

@@ -26,12 +26,14 @@ def write_rules_csv(formatted: DataFrame, path: str) -> None:
     out = ordered.select(*[F.col(c).alias(h) for c, h in zip(_COLUMNS, EXPORT_HEADER)])
     (out.coalesce(1).write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported rule file back with the declared schema; Infinity reads as +Infinity."""
     raw = (spark.read.schema(_READ_SCHEMA).option("header", True).option("quote", '"').option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("enforceSchema", False).csv(path))
     return raw.select(*[F.col(f"`{h}`").alias(c) for h, c in zip(EXPORT_HEADER, _COLUMNS)])
 

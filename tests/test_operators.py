@@ -30,7 +30,7 @@ def test_parse_feed_keeps_valid_lines_and_quarantines_the_rest(spark):
         ("b.csv", 2, '5,11,104,"Say ""hi"" card",Cards,1,1.25,2024-02-01T09:30:00,3,false'),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
-    good, bad = feed.parse_feed(df)
+    good, bad = feed.split_parsed(feed.parse_lines(df))
     rows = {(r.file_name, r.line_no): r for r in good.collect()}
     assert set(rows) == {("a.csv", 2), ("a.csv", 4), ("b.csv", 2)}
     assert rows[("a.csv", 2)].product_name == "Tote Bag, Jute"
