@@ -11,9 +11,12 @@ def frequent_values(rows: DataFrame, col: str, share: float, tracked: int, count
     """``(value, est)`` for the values of ``col`` on at least ``share`` of all
     rows, or of those for which ``counted`` holds.  Nulls are no value.
 
-    One pass fills a sketch of ``tracked`` counters in each task.  It raises an
-    error if more values could reach the share than it returns.
+    One pass fills a sketch of ``tracked`` counters in each task.  An estimate is
+    off by at most 2.7 / ``tracked`` of all rows; a smaller share is refused, and
+    so is a result with more values than the sketch returns.
     """
+    if share * tracked < 2.7:
+        raise ValueError(f"{tracked} counters can't tell values on a share of {share}")
     n = F.count_if(counted) if counted is not None else F.count(F.lit(1))
     found = rows.agg(n.alias("n"), F.expr(f"approx_top_k(`{col}`, {min(tracked, 10_000)}, {tracked})").alias("top"))
     least = F.col("n") * share

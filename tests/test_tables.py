@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens import session
 from cartlens.operators import graph, recommend
+from cartlens.operators.approx import frequent_values
 from cartlens.operators.baskets import basket_items, basket_matrix_long, item_labels
 from cartlens.operators.keyed_table import LatestVersionTable
 from cartlens.operators.versions import latest_version
@@ -153,3 +154,12 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.checkpoint_root(Session())
+
+
+def test_frequent_values_stay_within_their_error(spark):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 10 == 0, F.lit(-1)).when(F.col("id") % 50 == 1, F.lit(-2))
+                                      .when(F.col("id") % 50 == 2, F.lit(None)).otherwise(F.col("id")).alias("value"))
+    found = {r.value: r.est for r in frequent_values(rows, "value", 0.01, 2000).collect()}
+    assert set(found) == {-1, -2} and abs(found[-1] - 6000) <= 60 and abs(found[-2] - 1200) <= 60
+    with pytest.raises(ValueError, match="counters"):
+        frequent_values(spark.range(500), "id", 0.001, 100)
