@@ -5,14 +5,14 @@ Itemsets are mined level by level (Agrawal and Srikant's Apriori):
 * level 1 counts single items per group with a map-side combined aggregate;
 * every basket is cut down to its frequent items and identical baskets are
   folded into one weighted row, so later levels scan distinct baskets only;
-* level k joins the distinct baskets with the candidate k-itemsets on the
+* level 2 counts the pairs of the distinct baskets;
+* level k from 3 on joins the distinct baskets with the candidate k-itemsets on the
   candidate's first item (an equi-join, so no basket is paired with every
   candidate) and keeps the candidates the basket contains.
 
 Candidates come from joining level k-1 with itself on the (k-2)-prefix and
-dropping those with an infrequent subset.  The candidate table is broadcast
-only when its counted size is under a limit; beyond it the join shuffles on
-(group, first item) and AQE splits hot items.
+dropping those with an infrequent subset.  Spark broadcasts them when their size
+allows; otherwise the join shuffles on (group, first item) and AQE splits hot items.
 
 An optional group key mines independent rule sets (per month, cohort, year)
 in the same jobs, each group against its own basket count.
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.items import label
 from cartlens.functions.numeric import round_half_even
+from cartlens.operators.pairs import item_pairs
 from cartlens.session import materialize
 
 # The twelve interest measures of a rule, in export order.
@@ -39,7 +40,6 @@ METRIC_COLUMNS = [
 ROUNDED_METRICS = ["support", "confidence", "lift", "leverage", "conviction"]
 
 _GROUP = "_group"
-_DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
@@ -54,12 +54,6 @@ def _grouped(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[
     return df.withColumn(_GROUP, F.lit(0)), [_GROUP]
 
 
-def _join_small(big: DataFrame, small: DataFrame, on: list[str], rows: int,
-                limit: int, how: str = "inner") -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its counted size is under ``limit``."""
-    return big.join(F.broadcast(small) if rows <= limit else small, on, how)
-
-
 def _min_support_met(freq: Column, n: Column, min_support: float) -> Column:
     return (freq / n) >= F.lit(float(min_support))
 
@@ -70,7 +64,7 @@ def basket_counts(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
 
 
 def _candidates(prev: DataFrame, g: list[str], k: int) -> DataFrame:
-    """Candidate k-itemsets from the frequent (k-1)-itemsets of each group."""
+    """Candidate k-itemsets from the frequent (k-1)-itemsets of each group, for k of 3 and more."""
     p = prev.select(*g, F.col("itemsets").alias("_x"))
     left = p.select(*g, F.slice("_x", 1, k - 2).alias("_prefix"),
                     F.element_at("_x", k - 1).alias("_a"))
@@ -78,8 +72,6 @@ def _candidates(prev: DataFrame, g: list[str], k: int) -> DataFrame:
                      F.element_at("_x", k - 1).alias("_b"))
     cands = (left.join(right, g + ["_prefix"]).where(F.col("_a") < F.col("_b"))
              .select(*g, F.concat("_prefix", F.array("_a", "_b")).alias("cand")))
-    if k <= 2:
-        return cands
     # Apriori pruning: every (k-1)-subset must itself be frequent.
     drop_one = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                            lambda i: F.filter(F.col("cand"), lambda x, j: j != i))
@@ -90,16 +82,15 @@ def _candidates(prev: DataFrame, g: list[str], k: int) -> DataFrame:
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, group_cols: Sequence[str] = (),
-                      max_length: int | None = None,
-                      broadcast_rows: int = _DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      max_length: int | None = None) -> DataFrame:
     """Every itemset whose share of its group's baskets reaches ``min_support``.
 
     ``baskets`` has the group columns and ``items``, a sorted duplicate-free
     array.  Returns the group columns, ``itemsets`` (sorted by code point),
     ``freq``, ``support``, ``length`` and ``n_baskets``.  No length limit
     unless ``max_length`` is given; the result is then exactly the itemsets up
-    to that length.  Each level is checkpointed, and counting the next level's
-    candidates decides both whether to go on and whether to broadcast them.
+    to that length.  Each level is checkpointed, and mining ends when the next
+    has no candidates.
     """
     if not 0.0 < min_support <= 1.0:
         raise ValueError("min_support must be in (0, 1]")
@@ -127,17 +118,20 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, group_cols: Sequen
 
     k = 2
     while max_length is None or k <= max_length:
-        cands = _cut_lineage(_candidates(level, g, k))
-        n_cands = cands.count()
-        if n_cands == 0:
-            break
-        starts = (tx.where(F.size("items") >= k)
-                  .select(*g, "items", "weight",
-                          F.explode(F.slice("items", 1, F.size("items") - k + 1)).alias("_first")))
-        keyed = cands.withColumn("_first", F.element_at("cand", 1))
-        counted = (_join_small(starts, keyed, g + ["_first"], n_cands, broadcast_rows)
-                   .where(F.size(F.array_except("cand", "items")) == 0)
-                   .groupBy(*g, "cand").agg(F.sum("weight").alias("freq")))
+        if k == 2:
+            # Baskets now hold frequent items only, so their pairs are the candidates.
+            counted = (tx.select(*g, "weight", F.inline(item_pairs(F.col("items"))))
+                       .groupBy(*g, F.array("item_a", "item_b").alias("cand")).agg(F.sum("weight").alias("freq")))
+        else:
+            cands = _cut_lineage(_candidates(level, g, k))
+            if cands.isEmpty():
+                break
+            starts = (tx.where(F.size("items") >= k)
+                      .select(*g, "items", "weight",
+                              F.explode(F.slice("items", 1, F.size("items") - k + 1)).alias("_first")))
+            counted = (starts.join(cands.withColumn("_first", F.element_at("cand", 1)), g + ["_first"])
+                       .where(F.size(F.array_except("cand", "items")) == 0)
+                       .groupBy(*g, "cand").agg(F.sum("weight").alias("freq")))
         level = _cut_lineage(counted.join(n, g)
                              .where(_min_support_met(F.col("freq"), F.col("n_baskets"), min_support))
                              .select(*g, F.col("cand").alias("itemsets"), "freq", "n_baskets"))
