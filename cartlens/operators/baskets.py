@@ -44,6 +44,14 @@ def basket_items(lines: DataFrame, keys: str | Sequence[str] = "order_id",
         F.array_sort(F.collect_list(F.when(F.col("_net") > 0, F.col(item)))).alias("items"))
 
 
+def dated_baskets(lines: DataFrame) -> DataFrame:
+    """Order baskets with the order's time and user, each the greatest that any
+    of its lines names; null where none does."""
+    facts = (lines.where(F.col("order_id").isNotNull()).groupBy("order_id")
+             .agg(F.max("order_timestamp").alias("order_timestamp"), F.max("user_id").alias("user_id")))
+    return basket_items(lines).join(facts, "order_id")
+
+
 def item_labels(baskets: DataFrame) -> DataFrame:
     """One row with ``labels``: every item held by some basket, in code-point order."""
     items = baskets.select(F.explode("items").alias("item")).distinct()

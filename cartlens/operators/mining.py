@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.items import label
-from cartlens.functions.numeric import round_half_even
+from cartlens.functions.numeric import exact_ratio, round_half_even
 from cartlens.operators.pairs import item_pairs
 from cartlens.session import materialize
 
@@ -180,14 +180,6 @@ def association_rules(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> Da
                          F.col("n_baskets").cast("long").alias("n_baskets"))
 
 
-def _exact_ratio(num_a: Column, num_b: Column, den_a: Column, den_b: Column) -> Column:
-    """(num_a * num_b) / (den_a * den_b) as one double division of exact products."""
-    dec = "decimal(38,0)"
-    num = (num_a.cast(dec) * num_b.cast(dec)).cast("double")
-    den = (den_a.cast(dec) * den_b.cast(dec)).cast("double")
-    return num / den
-
-
 def metric_columns(a: Column, c: Column, j: Column, n: Column) -> dict[str, Column]:
     """The twelve interest measures from the counts of A, C, both, and all baskets."""
     ad, cd, jd, nd = (x.cast("double") for x in (a, c, j, n))
@@ -200,7 +192,7 @@ def metric_columns(a: Column, c: Column, j: Column, n: Column) -> dict[str, Colu
         "consequent_support": s_c,
         "support": s,
         "confidence": confidence,
-        "lift": _exact_ratio(j, n, a, c),
+        "lift": exact_ratio(j, n, a, c),
         "representativity": F.lit(1.0),
         "leverage": leverage,
         "conviction": F.when(j == a, F.lit(float("inf"))).otherwise((1 - s_c) / (1 - confidence)),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.items import label
 from cartlens.operators import graph, mining, pairs
+from cartlens.operators.baskets import basket_items, dated_baskets
 from cartlens.plans import rules as rule_jobs
 from cartlens.plans.common import order_baskets
 from cartlens.session import materialize
+from cartlens.sources import tables
 
 
 def order_pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,21 @@ def cross_sell_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.cross_sell(order_pair_table(spark, data_dir), 3)
 
 
+def category_pair_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How buying two categories together changes from month to month."""
+    lines = tables.order_lines(spark, data_dir).withColumn("month", F.date_format("order_timestamp", "yyyy-MM"))
+    folded = pairs.fold_baskets(basket_items(lines, ["month", "order_id"]), ["month"])
+    return pairs.pair_trend(materialize(folded, "monthly-baskets"))
+
+
+def next_order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category, what the same customers buy in their next order."""
+    baskets = dated_baskets(tables.order_lines(spark, data_dir)).where("order_timestamp is not null and user_id is not null")
+    steps = materialize(pairs.basket_steps(baskets), "basket-steps")
+    found = pairs.next_items(steps, steps.agg(F.sum("weight")).first()[0] or 0)
+    return found.withColumnsRenamed({"item": "category", "next_item": "next_category"})
+
+
 def rule_scatter(spark: SparkSession, data_dir: str, top_n: int = 50) -> DataFrame:
     """Support, confidence, lift and point size of the top rules (scatter chart data)."""
     top = rule_jobs.top_rules(spark, data_dir).where(F.col("rank") <= top_n)
