@@ -1,127 +1,168 @@
-"""Removal of passages of several lines that other documents hold as well.
+"""Removal of passages that other documents hold as well.
 
 A document's lines are cut into chunks where the rolling hash over neighbouring
 line hashes has a local minimum.  A cut depends on a few lines around it only,
-so a passage is cut alike wherever it stands.  A chunk whose hash occurs again
-is compared byte by byte; its first occurrence stays and the others go.
+so a passage is cut alike wherever it stands.  Texts often hold a paragraph in
+one line, so long lines are first wrapped into lines of a few words, after words
+that a hash of their last letters picks.  A chunk whose hash occurs again is
+compared byte by byte; its first occurrence stays and the others go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.batches import documents, pieces, raw_texts
 from cartlens.session import materialize
 
-_MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
+#: Lines with more characters are wrapped, on average after every fourth word.
+_LONG_LINE = 200
+#: Bytes of a chunk's hash: 96 bits, so that trillions of chunks hardly ever clash.
+_HASH_BYTES = 12
 
 
-def rolling_hashes(hashes: list[int], window: int) -> list[int]:
+class Chunk(NamedTuple):
+    start: int
+    end: int
+    words: int
+    lines: int
+
+
+def rolling_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
     """A polynomial hash of each ``window`` neighbouring line hashes, from the
     first line on; the last few windows are shorter."""
-    top = pow(_BASE, window, 1 << 64)
-    rolled, value = [0] * len(hashes), 0
-    for i in range(len(hashes) - 1, -1, -1):
-        leaving = hashes[i + window] if i + window < len(hashes) else 0
-        value = (hashes[i] + value * _BASE - leaving * top) & _MASK
-        rolled[i] = value
+    rolled = hashes.copy()
+    for k in range(1, min(window, len(hashes))):
+        rolled[:-k] += hashes[k:] * np.uint64(pow(_BASE, k, 1 << 64))
     return rolled
 
 
-def line_chunks(text: str, window: int = 2) -> list[tuple[int, int, int]]:
-    """``(start, end, length)`` of each chunk with two or more lines that hold
-    words: characters start to end with the closing line break, and the length
-    without it.  Neighbouring chunks don't overlap."""
-    lines = text.split("\n")
-    if len(lines) < 2:
+def _line_starts(codes: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each line starts, long ones wrapped, and which are whole lines."""
+    breaks = np.flatnonzero(codes == 10) + 1
+    bounds = np.concatenate(([0], breaks, [len(codes)]))
+    long = np.diff(bounds) > _LONG_LINE
+    ends = word_ends[long[np.searchsorted(bounds, word_ends, "right") - 1] & (word_ends > 3)]
+    letters = sum(codes[ends - k].astype(np.uint64) << np.uint64(16 * (k - 1)) for k in range(1, 5))
+    picked = ends[(letters * np.uint64(_BASE)) >> np.uint64(62) == 0] + 1
+    starts = np.union1d(bounds[:-1], picked)
+    return starts, ~long[np.searchsorted(bounds[:-1], starts, "right") - 1]
+
+
+def line_chunks(text: str, window: int = 2) -> list[Chunk]:
+    """Each chunk with two or more lines that hold words: characters ``start`` to
+    ``end``, its words, and how many of its lines were not wrapped.  Neighbouring
+    chunks don't overlap."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    if len(codes) < 3:
+        return []
+    blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    word_ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    starts, whole = _line_starts(codes, word_ends)
+    if len(starts) < 2:
         return []
-    rolled = rolling_hashes([xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) for line in lines], window)
-    chunks, start, place, filled = [], 0, 0, 0
-    last = len(lines) - 1
-    for i, line in enumerate(lines):
-        if 0 < i < last and rolled[i] < rolled[i - 1] and rolled[i] <= rolled[i + 1]:
-            if filled > 1:
-                chunks.append((start, place, place - 1 - start))
-            start, filled = place, 0
-        filled += bool(line.strip())
-        place += len(line) + 1
-    if filled > 1:
-        chunks.append((start, place - 1, place - 1 - start))
-    return chunks
+    places = [*starts.tolist(), len(text)]
+    hashes = np.array([xxhash.xxh64_intdigest(text[a:b].rstrip("\n").encode("utf-8", "replace"))
+                       for a, b in zip(places, places[1:])], np.uint64)
+    rolled = rolling_hashes(hashes, window)
+    cuts = np.flatnonzero((rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] <= rolled[2:])) + 1
+    bounds = np.concatenate(([0], cuts, [len(starts)]))
+    # A word counts where it ends; one at the very end of the text ends there.
+    ends = word_ends if blank[-1] else np.append(word_ends, len(codes))
+    words = np.diff(np.searchsorted(ends, np.array(places), "right"))
+    filled = np.add.reduceat(words > 0, bounds[:-1], dtype=int)
+    lines = np.add.reduceat((words > 0) & whole, bounds[:-1], dtype=int)
+    words = np.add.reduceat(words, bounds[:-1])
+    at = np.array(places)[bounds]
+    kept = filled > 1
+    return list(map(Chunk, at[:-1][kept].tolist(), at[1:][kept].tolist(), words[kept].tolist(), lines[kept].tolist()))
 
 
 def chunk_table(docs: DataFrame, window: int = 2) -> DataFrame:
-    """``(doc_id, text_key, start, end, hash)`` for every chunk."""
+    """``(doc_id, text_key, start, end, words, lines, hash)`` for every chunk."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            rows, hashes = [], []
+            index, chunks, hashes = [], [], []
             for i, raw in enumerate(raw_texts(batch, "text")):
-                if b"\n" not in raw:
-                    continue
                 text = raw.decode("utf-8", "replace")
-                for start, end, length in line_chunks(text, window):
-                    rows.append((i, start, end))
-                    hashes.append(xxhash.xxh3_128_digest(text[start:start + length].encode("utf-8", "replace")))
-            index = pa.array([r[0] for r in rows], pa.int32())
+                found = line_chunks(text, window)
+                index += [i] * len(found)
+                chunks += found
+                hashes += [xxhash.xxh3_128_digest(text[c.start:c.end].rstrip("\n").encode("utf-8", "replace"))[:_HASH_BYTES] for c in found]
+            index = pa.array(index, pa.int32())
+            numbers = np.array(chunks, np.int32).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(index), batch.column("text_key").take(index),
-                pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.int32()),
-                pa.array(hashes, pa.binary())], names=["doc_id", "text_key", "start", "end", "hash"])
+                *(pa.array(numbers[:, k]) for k in range(4)), pa.array(hashes, pa.binary())],
+                names=["doc_id", "text_key", *Chunk._fields, "hash"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-            .mapInArrow(cut, f"doc_id {id_type}, text_key long, start int, end int, hash binary"))
+    return (docs.select("doc_id", "text", F.hash("text").alias("text_key"))
+            .mapInArrow(cut, f"doc_id {id_type}, text_key int, start int, end int, words int, lines int, hash binary"))
 
 
-def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """``(doc_id, text_key, spans)``: what to remove from each document.
+def repeated_chunks(docs: DataFrame, window: int = 2, min_words: int = 12) -> DataFrame:
+    """``(doc_id, text_key, spans)``: the chunks of each document whose hash
+    repeats, each with ``first``, whether it is the hash's first occurrence.
 
-    Hashes are counted with one small row for each chunk.  Only chunks whose
-    hash repeats are read again with their bytes, and one row for each hash and
-    task is shuffled, so a passage in a third of all documents is no hot key.
+    Hashes are counted with one small row for each chunk.  Repeated chunks side
+    by side are one passage.  One without two whole lines and with fewer than
+    ``min_words`` words is a common phrase rather than a copy, and is left out.
     """
     chunks = materialize(chunk_table(docs, window), "line-chunks")
     place = F.struct("doc_id", "text_key", "start")
-    repeated = (chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first"))
-                .where("times > 1").select("hash", "first"))
-    again = materialize(chunks.join(repeated, "hash").select(*chunks.columns, "first"), "line-chunks-repeated")
-    holders = again.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end", "hash")).alias("spans"))
-    held = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-            .join(holders, ["doc_id", "text_key"]).select("text", F.explode("spans").alias("span"))
-            .select("span.hash", F.rtrim(F.substring("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start")), F.lit("\n")).alias("body")))
-    same = held.groupBy("hash").agg((F.min("body") == F.max("body")).alias("same")).where("same").select("hash")
-    return (again.join(same, "hash").where(place != F.col("first")).groupBy("doc_id", "text_key")
-            .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
-
-
-def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
+    repeated = (chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("_first"))
+                .where("times > 1").select("hash", "_first"))
+    again = chunks.join(repeated, "hash").withColumn("first", place == F.col("_first")).drop("_first")
+    text = ["doc_id", "text_key"]
+    in_text = Window.partitionBy(*text).orderBy("start")
+    # Rows that repeat an id and text bring each chunk again: the first one counts.
+    passages = (again.withColumns({"_new": F.coalesce(F.col("start") != F.lag("end").over(in_text), F.lit(True)).cast("int"),
+                                   "_copy": F.coalesce(F.col("start") == F.lag("start").over(in_text), F.lit(False))})
+                .where(~F.col("_copy"))
+                .withColumn("_passage", F.sum("_new").over(in_text)))
+    passage = Window.partitionBy(*text, "_passage")
+    long = (F.sum("lines").over(passage) > 1) | (F.sum("words").over(passage) >= min_words)
+    return (passages.withColumn("_long", long).where("first or _long").groupBy(*text)
+            .agg(F.array_sort(F.collect_list(F.struct("start", "end", "hash", "first"))).alias("spans")))
+
+
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_words: int = 12) -> DataFrame:
     """``docs`` without the line chunks that an earlier document (by id, then
     place) holds, and with ``n_removed``, the number of chunks taken out.
 
     Rows and other columns stay as they are.  Texts that are null, empty or of
-    one line don't change; rows that repeat an id and text are one document;
+    a few words don't change; rows that repeat an id and text are one document;
     rows with a null id are compared as one more document each.
     """
-    removed = repeated_chunks(docs, window)
-    starts, ends = F.col("_cut.start"), F.col("_cut.end")
-    kept = F.zip_with(F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.length("text"))),
+    marks = repeated_chunks(docs, window, min_words).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
+    # Texts are shuffled once; comparing and cutting both read the joined table.
+    held = materialize(docs.withColumn("_key", F.hash("text"))
+                       .join(marks, (F.col("doc_id") == F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left")
+                       .drop("_id", "_text_key", "_key"), "line-chunks-held")
+    span = F.col("_span")
+    bodies = (held.where("_spans is not null").select("text", F.explode("_spans").alias("_span"))
+              .select("_span.hash", F.rtrim(F.substring("text", span.start + 1, span.end - span.start), F.lit("\n")).alias("body")))
+    # Different chunks with one hash: one row, and in practice an empty list.
+    unlike = (bodies.groupBy("hash").agg((F.min("body") != F.max("body")).alias("_differ")).where("_differ")
+              .agg(F.collect_list("hash").alias("_unlike")))
+    cut = held.crossJoin(unlike).withColumn("_cut", F.filter("_spans", lambda s: ~s["first"] & ~F.array_contains("_unlike", s["hash"])))
+    kept = F.zip_with(F.concat(F.array(F.lit(0)), F.col("_cut.end")), F.concat(F.col("_cut.start"), F.array(F.length("text"))),
                       lambda a, b: F.substring(F.col("text"), a + 1, b - a))
     changed = F.rtrim(F.array_join(kept, ""), F.lit("\n"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    cuts = removed.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("spans").alias("_cut"))
-    joined = keyed.join(cuts, (F.col("doc_id") == F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left")
-    return joined.select(*(F.when(F.col("_cut").isNull(), F.col("text")).otherwise(changed).alias("text") if c == "text" else F.col(f"`{c}`")
-                           for c in docs.columns if c != "n_removed"),
-                         F.coalesce(F.size("_cut"), F.lit(0)).alias("n_removed"))
+    n_removed = F.coalesce(F.size("_cut"), F.lit(0))
+    return cut.select(*(F.when(n_removed > 0, changed).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")
+                        for c in docs.columns if c != "n_removed"), n_removed.alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the passages of several lines that an
-    earlier document holds."""
+    """Every document's text without the passages that an earlier document holds."""
     return remove_repeated_chunks(documents(spark, data_dir).select("doc_id", "text"))

@@ -16,7 +16,7 @@ def test_chunks_of_a_passage_dont_shift():
     found = []
     for before in (0, 1, 7):
         text = "\n".join([*lines(draw, before), *passage, *lines(draw, 5)])
-        found.append({text[a:a + n] for a, _, n in line_chunks(text)})
+        found.append({text[c.start:c.end].rstrip("\n") for c in line_chunks(text)})
     inside = set.intersection(*found)
     assert sum(chunk.count("\n") + 1 for chunk in inside) >= 32
 
@@ -35,6 +35,24 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
         assert len(left) - len(own) <= 8 and got[i].n_removed > 0
 
 
+def test_passages_within_long_lines_go(spark):
+    draw = random.Random(12)
+    passages = [" ".join(lines(draw, 9)) for _ in range(200)]
+    own = lambda: " ".join(lines(draw, 8))
+    phrase = "as is well known"
+    texts = [f"{own()} {p} {own()} {phrase} {own()}" for _ in range(2) for p in passages]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
+    assert all(got[i].text == texts[i] for i in range(200))
+    caught = 0
+    for i in range(200, 400):
+        passage = set(passages[i % 200].split())
+        left = got[i].text.split()
+        assert [w for w in left if w not in passage] == [w for w in texts[i].split() if w not in passage]
+        caught += len(texts[i].split()) - len(left) >= 12
+    assert caught >= 170  # a short passage may hold no whole chunk
+
+
 def test_line_chunks_of_odd_rows(spark, odd_docs):
     rows = remove_repeated_chunks(odd_docs).collect()
     assert len(rows) == odd_docs.count()
