@@ -24,15 +24,14 @@ from cartlens.session import materialize
 
 _BASE = 0x9E3779B97F4A7C15
 #: Lines with more characters are wrapped, on average after every fourth word.
-_LONG_LINE = 200
+_LONG_LINE, _WORDS = 200, 4
 #: Bytes of a chunk's hash: 96 bits, so that trillions of chunks hardly ever clash.
 _HASH_BYTES = 12
 
 
 class Chunk(NamedTuple):
     start: int
-    end: int
-    words: int
+    size: int
     lines: int
 
 
@@ -45,28 +44,28 @@ def rolling_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
     return rolled
 
 
-def _line_starts(codes: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _line_starts(codes: np.ndarray, word_ends: np.ndarray, long_line: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Where each line starts, long ones wrapped, and which are whole lines."""
     breaks = np.flatnonzero(codes == 10) + 1
     bounds = np.concatenate(([0], breaks, [len(codes)]))
-    long = np.diff(bounds) > _LONG_LINE
+    long = np.diff(bounds) > (long_line or len(codes))
     ends = word_ends[long[np.searchsorted(bounds, word_ends, "right") - 1] & (word_ends > 3)]
     letters = sum(codes[ends - k].astype(np.uint64) << np.uint64(16 * (k - 1)) for k in range(1, 5))
-    picked = ends[(letters * np.uint64(_BASE)) >> np.uint64(62) == 0] + 1
+    picked = ends[(letters * np.uint64(_BASE)) >> np.uint64(32) < (1 << 32) // _WORDS] + 1
     starts = np.union1d(bounds[:-1], picked)
     return starts, ~long[np.searchsorted(bounds[:-1], starts, "right") - 1]
 
 
-def line_chunks(text: str, window: int = 2) -> list[Chunk]:
-    """Each chunk with two or more lines that hold words: characters ``start`` to
-    ``end``, its words, and how many of its lines were not wrapped.  Neighbouring
-    chunks don't overlap."""
+def line_chunks(text: str, window: int = 2, long_line: int | None = _LONG_LINE) -> list[Chunk]:
+    """Each chunk with two or more lines that hold words: ``size`` characters from
+    ``start`` on, and how many of its lines were not wrapped.  Neighbouring chunks
+    don't overlap.  ``long_line=None`` wraps no line."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     if len(codes) < 3:
         return []
     blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
     word_ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
-    starts, whole = _line_starts(codes, word_ends)
+    starts, whole = _line_starts(codes, word_ends, long_line)
     if len(starts) < 2:
         return []
     places = [*starts.tolist(), len(text)]
@@ -75,49 +74,46 @@ def line_chunks(text: str, window: int = 2) -> list[Chunk]:
     rolled = rolling_hashes(hashes, window)
     cuts = np.flatnonzero((rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] <= rolled[2:])) + 1
     bounds = np.concatenate(([0], cuts, [len(starts)]))
-    # A word counts where it ends; one at the very end of the text ends there.
-    ends = word_ends if blank[-1] else np.append(word_ends, len(codes))
-    words = np.diff(np.searchsorted(ends, np.array(places), "right"))
-    filled = np.add.reduceat(words > 0, bounds[:-1], dtype=int)
-    lines = np.add.reduceat((words > 0) & whole, bounds[:-1], dtype=int)
-    words = np.add.reduceat(words, bounds[:-1])
-    at = np.array(places)[bounds]
-    kept = filled > 1
-    return list(map(Chunk, at[:-1][kept].tolist(), at[1:][kept].tolist(), words[kept].tolist(), lines[kept].tolist()))
-
-
-def chunk_table(docs: DataFrame, window: int = 2) -> DataFrame:
-    """``(doc_id, text_key, start, end, words, lines, hash)`` for every chunk."""
+    seen = np.concatenate(([0], np.cumsum(~blank)))[places]
+    words = seen[1:] > seen[:-1]
+    filled = np.add.reduceat(words, bounds[:-1], dtype=int)
+    lines = np.add.reduceat(words & whole, bounds[:-1], dtype=int)
+    at, kept = np.array(places)[bounds], filled > 1
+    return list(map(Chunk, at[:-1][kept].tolist(), np.diff(at)[kept].tolist(), lines[kept].tolist()))
+
+
+def chunk_table(docs: DataFrame, window: int = 2, long_line: int | None = _LONG_LINE) -> DataFrame:
+    """``(doc_id, text_key, start, size, lines, hash)`` for every chunk."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             index, chunks, hashes = [], [], []
             for i, raw in enumerate(raw_texts(batch, "text")):
                 text = raw.decode("utf-8", "replace")
-                found = line_chunks(text, window)
+                found = line_chunks(text, window, long_line)
                 index += [i] * len(found)
                 chunks += found
-                hashes += [xxhash.xxh3_128_digest(text[c.start:c.end].rstrip("\n").encode("utf-8", "replace"))[:_HASH_BYTES] for c in found]
+                hashes += [xxhash.xxh3_128_digest(text[c.start:c.start + c.size].rstrip("\n").encode("utf-8", "replace"))[:_HASH_BYTES] for c in found]
             index = pa.array(index, pa.int32())
-            numbers = np.array(chunks, np.int32).reshape(-1, 4)
+            numbers = np.array(chunks, np.int32).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(index), batch.column("text_key").take(index),
-                *(pa.array(numbers[:, k]) for k in range(4)), pa.array(hashes, pa.binary())],
+                *(pa.array(numbers[:, k]) for k in range(3)), pa.array(hashes, pa.binary())],
                 names=["doc_id", "text_key", *Chunk._fields, "hash"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text", F.hash("text").alias("text_key"))
-            .mapInArrow(cut, f"doc_id {id_type}, text_key int, start int, end int, words int, lines int, hash binary"))
+            .mapInArrow(cut, f"doc_id {id_type}, text_key int, start int, size int, lines int, hash binary"))
 
 
-def repeated_chunks(docs: DataFrame, window: int = 2, min_words: int = 12) -> DataFrame:
+def repeated_chunks(docs: DataFrame, window: int = 2, long_line: int | None = _LONG_LINE, min_size: int = 60) -> DataFrame:
     """``(doc_id, text_key, spans)``: the chunks of each document whose hash
     repeats, each with ``first``, whether it is the hash's first occurrence.
 
     Hashes are counted with one small row for each chunk.  Repeated chunks side
     by side are one passage.  One without two whole lines and with fewer than
-    ``min_words`` words is a common phrase rather than a copy, and is left out.
+    ``min_size`` characters is a common phrase rather than a copy, and is left out.
     """
-    chunks = materialize(chunk_table(docs, window), "line-chunks")
+    chunks = materialize(chunk_table(docs, window, long_line), "line-chunks")
     place = F.struct("doc_id", "text_key", "start")
     repeated = (chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("_first"))
                 .where("times > 1").select("hash", "_first"))
@@ -125,17 +121,31 @@ def repeated_chunks(docs: DataFrame, window: int = 2, min_words: int = 12) -> Da
     text = ["doc_id", "text_key"]
     in_text = Window.partitionBy(*text).orderBy("start")
     # Rows that repeat an id and text bring each chunk again: the first one counts.
-    passages = (again.withColumns({"_new": F.coalesce(F.col("start") != F.lag("end").over(in_text), F.lit(True)).cast("int"),
+    passages = (again.withColumns({"_new": F.coalesce(F.col("start") != F.lag(F.col("start") + F.col("size")).over(in_text), F.lit(True)).cast("int"),
                                    "_copy": F.coalesce(F.col("start") == F.lag("start").over(in_text), F.lit(False))})
                 .where(~F.col("_copy"))
                 .withColumn("_passage", F.sum("_new").over(in_text)))
     passage = Window.partitionBy(*text, "_passage")
-    long = (F.sum("lines").over(passage) > 1) | (F.sum("words").over(passage) >= min_words)
+    long = (F.sum("lines").over(passage) > 1) | (F.sum("size").over(passage) >= min_size)
     return (passages.withColumn("_long", long).where("first or _long").groupBy(*text)
-            .agg(F.array_sort(F.collect_list(F.struct("start", "end", "hash", "first"))).alias("spans")))
+            .agg(F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end"), "hash", "first"))).alias("spans")))
+
+
+def _bodies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(hash, body)`` for each of a text's ``_spans``, in one walk over the text."""
+    for batch in pieces(batches, "text"):
+        batch = batch.filter(batch.column("_spans").is_valid())
+        spans, bodies = batch.column("_spans"), []
+        found = spans.flatten()
+        places = list(zip(found.field("start").to_pylist(), found.field("end").to_pylist()))
+        stops = np.cumsum(spans.value_lengths().to_numpy(zero_copy_only=False)).tolist()
+        for raw, first, stop in zip(raw_texts(batch, "text"), [0, *stops], stops):
+            text = raw.decode("utf-8", "replace")
+            bodies += [text[a:b].rstrip("\n").encode("utf-8", "replace") for a, b in places[first:stop]]
+        yield pa.RecordBatch.from_arrays([found.field("hash").cast(pa.binary()), pa.array(bodies, pa.binary())], names=["hash", "body"])
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_words: int = 12) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, long_line: int | None = _LONG_LINE, min_size: int = 60) -> DataFrame:
     """``docs`` without the line chunks that an earlier document (by id, then
     place) holds, and with ``n_removed``, the number of chunks taken out.
 
@@ -143,14 +153,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_words: int = 12
     a few words don't change; rows that repeat an id and text are one document;
     rows with a null id are compared as one more document each.
     """
-    marks = repeated_chunks(docs, window, min_words).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
-    # Texts are shuffled once; comparing and cutting both read the joined table.
-    held = materialize(docs.withColumn("_key", F.hash("text"))
+    marks = repeated_chunks(docs, window, long_line, min_size).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
+    marks = materialize(marks, "line-chunks-repeated")
+    # Comparing and cutting use the same left join, so that Spark can shuffle the texts once for both.
+    held = (docs.withColumn("_key", F.hash("text"))
                        .join(marks, (F.col("doc_id") == F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left")
-                       .drop("_id", "_text_key", "_key"), "line-chunks-held")
-    span = F.col("_span")
-    bodies = (held.where("_spans is not null").select("text", F.explode("_spans").alias("_span"))
-              .select("_span.hash", F.rtrim(F.substring("text", span.start + 1, span.end - span.start), F.lit("\n")).alias("body")))
+                       .drop("_id", "_text_key", "_key"))
+    bodies = held.select("text", "_spans").mapInArrow(_bodies, "hash binary, body binary")
     # Different chunks with one hash: one row, and in practice an empty list.
     unlike = (bodies.groupBy("hash").agg((F.min("body") != F.max("body")).alias("_differ")).where("_differ")
               .agg(F.collect_list("hash").alias("_unlike")))
