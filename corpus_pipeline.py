@@ -22,9 +22,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of several lines that an earlier one holds.
+    """Documents without passages that an earlier one holds.
     A document of which nothing is left goes."""
-    cleaned = remove_repeated_chunks(docs, long_line=None)
+    cleaned = remove_repeated_chunks(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return cleaned.where(~((F.col("n_removed") > 0) & (F.trim("text") == ""))).select(docs.columns)
