@@ -1,11 +1,12 @@
 """Removal of passages that other documents hold as well.
 
-A document's lines are cut into chunks where the rolling hash over neighbouring
-line hashes has a local minimum.  A cut depends on a few lines around it only,
-so a passage is cut alike wherever it stands.  Texts often hold a paragraph in
-one line, so long lines are first wrapped into lines of a few words, after words
-that a hash of their last letters picks.  A chunk whose hash occurs again is
-compared byte by byte; its first occurrence stays and the others go.
+A text is cut into short pieces at its line breaks and after words that a hash of
+their last letters picks, and the pieces into chunks where the rolling hash over
+neighbouring piece hashes has a local minimum.  A cut depends on a few words around
+it only, so a passage is cut alike wherever it stands and however its lines break
+off.  A chunk whose hash occurs again is compared with its first occurrence, and
+from there on word by word to the passage's true ends.  The first occurrence stays
+and the others go.
 """
 
 from __future__ import annotations
@@ -20,154 +21,196 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.batches import documents, pieces, raw_texts
-from cartlens.session import materialize
+from cartlens.session import discard, materialize
 
 _BASE = 0x9E3779B97F4A7C15
-#: Lines with more characters are wrapped, on average after every fourth word.
-_LONG_LINE, _WORDS = 200, 4
-#: Bytes of a chunk's hash: 96 bits, so that trillions of chunks hardly ever clash.
-_HASH_BYTES = 12
+#: A piece ends after every third word on average.
+_WORDS = 3
+_BLANKS = " \t\n\v\f\r"
 
 
 class Chunk(NamedTuple):
+    """``size`` characters from ``start`` on.  The two chunks before and after it
+    take ``before`` and ``after`` characters."""
     start: int
     size: int
-    lines: int
+    before: int
+    after: int
 
 
 def rolling_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
-    """A polynomial hash of each ``window`` neighbouring line hashes, from the
-    first line on; the last few windows are shorter."""
+    """A polynomial hash of each ``window`` neighbouring piece hashes, from the
+    first piece on; the last few windows are shorter."""
     rolled = hashes.copy()
     for k in range(1, min(window, len(hashes))):
         rolled[:-k] += hashes[k:] * np.uint64(pow(_BASE, k, 1 << 64))
     return rolled
 
 
-def _line_starts(codes: np.ndarray, word_ends: np.ndarray, long_line: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Where each line starts, long ones wrapped, and which are whole lines."""
-    breaks = np.flatnonzero(codes == 10) + 1
-    bounds = np.concatenate(([0], breaks, [len(codes)]))
-    long = np.diff(bounds) > (long_line or len(codes))
-    ends = word_ends[long[np.searchsorted(bounds, word_ends, "right") - 1] & (word_ends > 3)]
+def _piece_starts(codes: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+    """Where each piece starts: at every line, and after the picked words."""
+    ends = word_ends[word_ends > 3]
     letters = sum(codes[ends - k].astype(np.uint64) << np.uint64(16 * (k - 1)) for k in range(1, 5))
     picked = ends[(letters * np.uint64(_BASE)) >> np.uint64(32) < (1 << 32) // _WORDS] + 1
-    starts = np.union1d(bounds[:-1], picked)
-    return starts, ~long[np.searchsorted(bounds[:-1], starts, "right") - 1]
+    starts = np.union1d(np.concatenate(([0], np.flatnonzero(codes == 10) + 1)), picked)
+    return starts[starts < len(codes)]
 
 
-def line_chunks(text: str, window: int = 2, long_line: int | None = _LONG_LINE) -> list[Chunk]:
-    """Each chunk with two or more lines that hold words: ``size`` characters from
-    ``start`` on, and how many of its lines were not wrapped.  Neighbouring chunks
-    don't overlap.  ``long_line=None`` wraps no line."""
+def line_chunks(text: str, window: int = 2) -> list[Chunk]:
+    """Each chunk with two or more pieces that hold words.  Neighbouring chunks
+    don't overlap."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     if len(codes) < 3:
         return []
     blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    word_ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
-    starts, whole = _line_starts(codes, word_ends, long_line)
+    starts = _piece_starts(codes, np.flatnonzero(blank[1:] & ~blank[:-1]) + 1)
     if len(starts) < 2:
         return []
     places = [*starts.tolist(), len(text)]
-    hashes = np.array([xxhash.xxh64_intdigest(text[a:b].rstrip("\n").encode("utf-8", "replace"))
+    hashes = np.array([xxhash.xxh64_intdigest(text[a:b].rstrip(_BLANKS).encode("utf-8", "replace"))
                        for a, b in zip(places, places[1:])], np.uint64)
     rolled = rolling_hashes(hashes, window)
     cuts = np.flatnonzero((rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] <= rolled[2:])) + 1
     bounds = np.concatenate(([0], cuts, [len(starts)]))
     seen = np.concatenate(([0], np.cumsum(~blank)))[places]
-    words = seen[1:] > seen[:-1]
-    filled = np.add.reduceat(words, bounds[:-1], dtype=int)
-    lines = np.add.reduceat(words & whole, bounds[:-1], dtype=int)
-    at, kept = np.array(places)[bounds], filled > 1
-    return list(map(Chunk, at[:-1][kept].tolist(), np.diff(at)[kept].tolist(), lines[kept].tolist()))
+    kept = np.add.reduceat(seen[1:] > seen[:-1], bounds[:-1], dtype=int) > 1
+    at = np.array(places)[bounds]
+    around = np.concatenate((at[:1], at[:1], at, at[-1:], at[-1:]))
+    columns = at[:-1], np.diff(at), at[:-1] - around[:-5], around[5:] - at[1:]
+    return list(map(Chunk, *(column[kept].tolist() for column in columns)))
 
 
-def chunk_table(docs: DataFrame, window: int = 2, long_line: int | None = _LONG_LINE) -> DataFrame:
-    """``(doc_id, text_key, start, size, lines, hash)`` for every chunk."""
+def chunk_table(docs: DataFrame, window: int = 2) -> DataFrame:
+    """``(doc_id, text_key, start, size, before, after, hash)`` for every chunk."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             index, chunks, hashes = [], [], []
             for i, raw in enumerate(raw_texts(batch, "text")):
                 text = raw.decode("utf-8", "replace")
-                found = line_chunks(text, window, long_line)
+                found = line_chunks(text, window)
                 index += [i] * len(found)
                 chunks += found
-                hashes += [xxhash.xxh3_128_digest(text[c.start:c.start + c.size].rstrip("\n").encode("utf-8", "replace"))[:_HASH_BYTES] for c in found]
+                hashes += [xxhash.xxh3_64_intdigest(text[c.start:c.start + c.size].rstrip(_BLANKS).encode("utf-8", "replace")) for c in found]
             index = pa.array(index, pa.int32())
-            numbers = np.array(chunks, np.int32).reshape(-1, 3)
+            numbers = np.array(chunks, np.int32).reshape(-1, len(Chunk._fields))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(index), batch.column("text_key").take(index),
-                *(pa.array(numbers[:, k]) for k in range(3)), pa.array(hashes, pa.binary())],
+                *(pa.array(column) for column in numbers.T.copy()), pa.array(np.array(hashes, np.uint64).view(np.int64))],
                 names=["doc_id", "text_key", *Chunk._fields, "hash"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text", F.hash("text").alias("text_key"))
-            .mapInArrow(cut, f"doc_id {id_type}, text_key int, start int, size int, lines int, hash binary"))
+            .mapInArrow(cut, f"doc_id {id_type}, text_key int, start int, size int, before int, after int, hash long"))
 
 
-def repeated_chunks(docs: DataFrame, window: int = 2, long_line: int | None = _LONG_LINE, min_size: int = 60) -> DataFrame:
-    """``(doc_id, text_key, spans)``: the chunks of each document whose hash
-    repeats, each with ``first``, whether it is the hash's first occurrence.
-
-    Hashes are counted with one small row for each chunk.  Repeated chunks side
-    by side are one passage.  One without two whole lines and with fewer than
-    ``min_size`` characters is a common phrase rather than a copy, and is left out.
-    """
-    chunks = materialize(chunk_table(docs, window, long_line), "line-chunks")
+def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
+    """The rows of ``chunk_table`` whose hash repeats, each with ``first``, whether
+    it is the hash's first occurrence.  Hashes are counted with one small row for
+    each chunk."""
+    chunks = materialize(chunk_table(docs, window), "line-chunks")
     place = F.struct("doc_id", "text_key", "start")
     repeated = (chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("_first"))
                 .where("times > 1").select("hash", "_first"))
-    again = chunks.join(repeated, "hash").withColumn("first", place == F.col("_first")).drop("_first")
-    text = ["doc_id", "text_key"]
-    in_text = Window.partitionBy(*text).orderBy("start")
-    # Rows that repeat an id and text bring each chunk again: the first one counts.
-    passages = (again.withColumns({"_new": F.coalesce(F.col("start") != F.lag(F.col("start") + F.col("size")).over(in_text), F.lit(True)).cast("int"),
-                                   "_copy": F.coalesce(F.col("start") == F.lag("start").over(in_text), F.lit(False))})
-                .where(~F.col("_copy"))
-                .withColumn("_passage", F.sum("_new").over(in_text)))
-    passage = Window.partitionBy(*text, "_passage")
-    long = (F.sum("lines").over(passage) > 1) | (F.sum("size").over(passage) >= min_size)
-    return (passages.withColumn("_long", long).where("first or _long").groupBy(*text)
-            .agg(F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end"), "hash", "first"))).alias("spans")))
-
-
-def _bodies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(hash, body)`` for each of a text's ``_spans``, in one walk over the text."""
+    again = materialize(chunks.join(repeated, "hash").withColumn("first", place == F.col("_first")).drop("_first"), "line-chunks-repeated")
+    discard(chunks)
+    return again
+
+
+def _first_bodies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each of a text's ``_spans`` with its characters and those around it."""
     for batch in pieces(batches, "text"):
         batch = batch.filter(batch.column("_spans").is_valid())
-        spans, bodies = batch.column("_spans"), []
-        found = spans.flatten()
-        places = list(zip(found.field("start").to_pylist(), found.field("end").to_pylist()))
-        stops = np.cumsum(spans.value_lengths().to_numpy(zero_copy_only=False)).tolist()
-        for raw, first, stop in zip(raw_texts(batch, "text"), [0, *stops], stops):
+        rows = []
+        for raw, spans in zip(raw_texts(batch, "text"), batch.column("_spans").to_pylist()):
             text = raw.decode("utf-8", "replace")
-            bodies += [text[a:b].rstrip("\n").encode("utf-8", "replace") for a, b in places[first:stop]]
-        yield pa.RecordBatch.from_arrays([found.field("hash").cast(pa.binary()), pa.array(bodies, pa.binary())], names=["hash", "body"])
-
-
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, long_line: int | None = _LONG_LINE, min_size: int = 60) -> DataFrame:
-    """``docs`` without the line chunks that an earlier document (by id, then
-    place) holds, and with ``n_removed``, the number of chunks taken out.
+            for s in spans:
+                a, b = s["start"], s["start"] + s["size"]
+                rows.append((s["hash"], text[a - s["before"]:a], text[a:b].rstrip(_BLANKS), text[b:b + s["after"]]))
+        columns = list(zip(*rows)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])],
+                                         names=["hash", "left", "body", "right"])
+
+
+def shared_words(own: str, other: str) -> int:
+    """How many characters two texts share from their start on, in whole words."""
+    n, most = 0, min(len(own), len(other))
+    while n < most:
+        middle = (n + most + 1) // 2
+        n, most = (middle, most) if own[n:middle] == other[n:middle] else (n, middle - 1)
+    if all(n == len(text) or text[n] in _BLANKS for text in (own, other)):
+        return n
+    return max(0, *(own.rfind(blank, 0, n) for blank in _BLANKS))
+
+
+def shared_passages(text: str, copies: list[dict], min_size: int) -> list[dict]:
+    """The passages of ``text`` around chunks that occurred before: ``start``,
+    ``end`` and the number of ``chunks``.  One without two whole lines and with
+    fewer than ``min_size`` characters is a common phrase rather than a copy."""
+    found: list[list[int]] = []
+    for copy in sorted(copies, key=lambda c: c["start"]):
+        start, end = copy["start"], copy["start"] + copy["size"]
+        if text[start:end].rstrip(_BLANKS) != copy["body"]:
+            continue  # different chunks with one hash
+        if left := copy["left"]:
+            start -= shared_words(text[max(0, start - len(left) - 1):start][::-1], left[::-1])
+        if right := copy["right"]:
+            end += shared_words(text[end:end + len(right) + 1], right)
+        if found and start <= found[-1][1]:
+            found[-1] = [min(start, found[-1][0]), max(end, found[-1][1]), found[-1][2] + 1]
+        else:
+            found.append([start, end, 1])
+    passages = []
+    for start, end, chunks in found:
+        end -= text[end - 1] in _BLANKS
+        lines = text[start:end].split("\n")
+        whole = lines[text[start - 1:start] not in ("", "\n"):len(lines) - (text[end:end + 1] not in ("", "\n"))]
+        if end - start >= min_size or sum(bool(line.strip()) for line in whole) > 1:
+            # One of two equal blanks around the passage goes with it.
+            end += end < len(text) and text[start - 1:start] in ("", text[end])
+            passages.append({"start": start, "end": end, "chunks": chunks})
+    return passages
+
+
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_size: int = 60) -> DataFrame:
+    """``docs`` without the passages that an earlier document (by id, then place)
+    holds, and with ``n_removed``, the number of chunks taken out.
 
     Rows and other columns stay as they are.  Texts that are null, empty or of
     a few words don't change; rows that repeat an id and text are one document;
-    rows with a null id are compared as one more document each.
+    texts without an id come before all others.
     """
-    marks = repeated_chunks(docs, window, long_line, min_size).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
-    marks = materialize(marks, "line-chunks-repeated")
-    # Comparing and cutting use the same left join, so that Spark can shuffle the texts once for both.
-    held = (docs.withColumn("_key", F.hash("text"))
-                       .join(marks, (F.col("doc_id") == F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left")
-                       .drop("_id", "_text_key", "_key"))
-    bodies = held.select("text", "_spans").mapInArrow(_bodies, "hash binary, body binary")
-    # Different chunks with one hash: one row, and in practice an empty list.
-    unlike = (bodies.groupBy("hash").agg((F.min("body") != F.max("body")).alias("_differ")).where("_differ")
-              .agg(F.collect_list("hash").alias("_unlike")))
-    cut = held.crossJoin(unlike).withColumn("_cut", F.filter("_spans", lambda s: ~s["first"] & ~F.array_contains("_unlike", s["hash"])))
+    again = repeated_chunks(docs, window)
+    text = ["doc_id", "text_key"]
+    keyed = docs.drop("n_removed").withColumn("_key", F.hash("text"))
+
+    def held(marks: DataFrame) -> DataFrame:
+        # Both uses are the same left join of all columns, so that Spark can shuffle the texts once for both.
+        marks = marks.withColumnsRenamed({"doc_id": "_id", "text_key": "_text_key"})
+        return keyed.join(marks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left").drop("_id", "_text_key")
+
+    spans = again.where("first").groupBy(*text).agg(F.collect_set(F.struct("start", "size", "before", "after", "hash")).alias("_spans"))
+    bodies = held(spans).mapInArrow(_first_bodies, "hash long, left string, body string, right string").dropDuplicates(["hash"])
+    in_text = Window.partitionBy(*text).orderBy("start")
+    # Rows that repeat an id and text bring each chunk again: one of them counts.
+    copies = (again.where("not first").select(*text, "start", "size", "hash")
+              .withColumn("_copy", F.coalesce(F.col("start") == F.lag("start").over(in_text), F.lit(False))).where("not _copy")
+              .withColumns({"_inner_left": F.coalesce(F.col("start") == F.lag(F.col("start") + F.col("size")).over(in_text), F.lit(False)),
+                            "_inner_right": F.coalesce(F.col("start") + F.col("size") == F.lead("start").over(in_text), F.lit(False))}))
+    matched = (copies.join(bodies, "hash").groupBy(*text)
+               .agg(F.collect_list(F.struct("start", "size", F.when(~F.col("_inner_left"), F.col("left")).alias("left"), "body",
+                                            F.when(~F.col("_inner_right"), F.col("right")).alias("right"))).alias("_copies")))
+
+    @F.arrow_udf("array<struct<start:int,end:int,chunks:int>>")
+    def passages(texts: pa.Array, copies: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chunks", pa.int32())]))
+        return pa.array([found and shared_passages(raw.decode("utf-8", "replace"), found, min_size)
+                         for raw, found in zip(texts.cast(pa.binary()).to_pylist(), copies.to_pylist())], kind)
+
+    cut = held(matched).withColumn("_cut", passages(F.when(F.col("_copies").isNotNull(), F.col("text")), "_copies"))
     kept = F.zip_with(F.concat(F.array(F.lit(0)), F.col("_cut.end")), F.concat(F.col("_cut.start"), F.array(F.length("text"))),
                       lambda a, b: F.substring(F.col("text"), a + 1, b - a))
     changed = F.rtrim(F.array_join(kept, ""), F.lit("\n"))
-    n_removed = F.coalesce(F.size("_cut"), F.lit(0))
+    n_removed = F.coalesce(F.aggregate("_cut", F.lit(0), lambda total, passage: total + passage["chunks"]), F.lit(0))
     return cut.select(*(F.when(n_removed > 0, changed).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")
                         for c in docs.columns if c != "n_removed"), n_removed.alias("n_removed"))
 

@@ -68,4 +68,14 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     uncached frame, the plan runs only once."""
     path = work_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    written._work_path = path
+    return written
+
+
+def discard(written: DataFrame) -> None:
+    """Remove the files that ``materialize`` wrote for this frame, once nothing
+    reads them any more."""
+    context = written.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(written._work_path)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

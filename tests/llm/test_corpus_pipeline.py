@@ -25,9 +25,7 @@ def test_repeated_passages_within_a_line_go(spark):
     text = lambda name, n: " ".join(f"{name}{k * k % 977}" for k in range(n))
     rows = [(i, f"{text(f'own{i}x', 50)} {text('shared', 200)} {text(f'end{i}x', 50)}") for i in range(2)]
     kept = corpus_pipeline.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
-    got = {r.doc_id: r.text for r in kept.collect()}
-    assert got[0] == rows[0][1] and len(got[1].split()) < 200
-    assert got[1].startswith(text("own1x", 50)) and got[1].endswith(text("end1x", 50))
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: rows[0][1], 1: f"{text('own1x', 50)} {text('end1x', 50)}"}
 
 
 def test_stages_on_odd_rows(spark, odd_docs, tmp_path):

@@ -53,6 +53,22 @@ def test_passages_within_long_lines_go(spark):
     assert caught >= 170  # a short passage may hold no whole chunk
 
 
+def test_passages_of_a_few_short_lines_go_to_their_ends(spark):
+    draw = random.Random(21)
+    word = lambda: "".join(draw.choices("abcdefgh", k=5))
+    short = lambda n, words: "\n".join(" ".join(word() for _ in range(words)) for _ in range(n))
+    passages = [short(n, 60 // n) for n in (2, 3, 4, 5, 6) for _ in range(40)]
+    own = [(short(3, 12), short(3, 12)) for _ in range(400)]
+    texts = [f"{a}\n{passages[i % 200]}\n{b}" for i, (a, b) in enumerate(own)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+    assert all(got[i] == texts[i] for i in range(200))
+    whole = [got[i] == "\n".join(own[i]) for i in range(200, 400)]
+    assert all(gone or got[i] == texts[i] for i, gone in enumerate(whole, 200))
+    for lines_each in range(5):
+        assert sum(whole[40 * lines_each:40 * lines_each + 40]) >= 38  # a short passage may hold no whole chunk
+
+
 def test_line_chunks_of_odd_rows(spark, odd_docs):
     rows = remove_repeated_chunks(odd_docs).collect()
     assert len(rows) == odd_docs.count()
