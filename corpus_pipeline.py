@@ -31,13 +31,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
-    Rows that repeat an id are one document, of which one row stays."""
-    groups = materialize(near_duplicate_groups(docs), "near-duplicates")
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
-    first = first.withColumnRenamed("doc_id", "_first")
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")))
-    repeated = kept.where("_rows > 1").select(docs.columns).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near-duplicates; one
+    without an id only if the group has no other.  Rows that repeat an id and
+    text are one document, of which one row stays."""
+    # Ids may be missing or stand for several texts, so the text is part of the name.
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    groups = materialize(near_duplicate_groups(docs.select(name.alias("doc_id"), "text")), "near-duplicates")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_first")).agg(F.count(F.lit(1)).alias("_rows"))
+    kept = docs.withColumn("_name", name).join(first, F.col("_name") == F.col("_first"))
+    repeated = kept.where("_rows > 1").dropDuplicates(["_name"]).select(docs.columns)
     return kept.where("_rows = 1").select(docs.columns).unionByName(repeated)
 
 

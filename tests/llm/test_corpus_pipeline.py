@@ -21,6 +21,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 8] and kept.columns == docs.columns
 
 
+def test_different_texts_without_an_id_or_under_one_id_stay(spark):
+    text = lambda i: " ".join(f"word{i}x{k}" for k in range(100))
+    rows = [(None, text(i)) for i in range(20)] + [(None, text(0)), (1, text(1)), (4, text(30)), (4, text(31)), (4, text(31))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    expected = [(None, text(i)) for i in range(20) if i != 1] + [(1, text(1)), (4, text(30)), (4, text(31))]
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in spark.createDataFrame(expected, kept.schema).collect())
+
+
 def test_repeated_passages_within_a_line_go(spark):
     text = lambda name, n: " ".join(f"{name}{k * k % 977}" for k in range(n))
     rows = [(i, f"{text(f'own{i}x', 50)} {text('shared', 200)} {text(f'end{i}x', 50)}") for i in range(2)]
