@@ -50,6 +50,16 @@ def _card(value: Column) -> Column:
     return _between(F.length(_digits(value)), 13, 19) & luhn(_digits(value))
 
 
+#: Characters of an account number after its country and two check digits.
+_ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST", 22: "DZ IR IS TR", 23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU",
+}
+_ACCOUNT = "|".join(f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, countries in _ACCOUNT_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """``score`` is that of a confirmed match; a word of ``context`` in the 40
@@ -71,7 +81,7 @@ KINDS = (
          lambda v: F.forall(F.split(v, r"\."), lambda part: part.cast("double") <= 255), "ip|address|host|server"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _card, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: _between(F.length(_digits(v)), 9, 15), "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", mod_97, "iban|account|bank"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", mod_97, "iban|account|bank"),
     # Its digits have no checksum, so only the words before it tell.
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda v: ~v.rlike(r"^(000|666|9)|-00-|-0000$"), "ssn|social security", 0.3, 0.5),

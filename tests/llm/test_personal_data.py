@@ -58,3 +58,12 @@ def test_odd_rows(spark, odd_docs):
     rows = find_personal_data(odd_docs)
     assert rows.count() == odd_docs.count() and rows.where("found is null").count() == 0
     assert find_personal_data(odd_docs.limit(0)).count() == 0
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, in sentences made up for this test.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    texts = {"DE89370400440532013000 EUR 500": ["DE89370400440532013000"], f"{german} BIC COBADEFF": [german],
+             f"{german} {british} {norwegian} NOK 20": [german, british, norwegian], f"ROOM AB12 {german}": [german], f"{german}0": []}
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {r.text: [r.text[s.start:s.end] for s in r.found if s.kind == "iban"] for r in find_personal_data(docs).collect()} == texts
