@@ -31,3 +31,17 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFram
     deterministic for a seed and independent of partitioning."""
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return df.where(u < F.lit(fraction))
+
+
+def daily_sketches(rows: DataFrame, at: str, counted: str, precision: int = 14) -> DataFrame:
+    """``(day, sketch)``: a HyperLogLog sketch of the values of ``counted`` on each day that has any.
+    Its standard error is 1.04 / sqrt(2 ** ``precision``), 0.8% with the default."""
+    return (rows.where(F.col(at).isNotNull() & F.col(counted).isNotNull()).groupBy(F.to_date(at).alias("day"))
+            .agg(F.hll_sketch_agg(counted, precision).alias("sketch")))
+
+
+def rolling_distinct(sketches: DataFrame, days: int) -> DataFrame:
+    """``(day, est)``: the distinct values of each stored day and the ``days`` - 1 before it, from the sketches alone."""
+    reached = sketches.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "sketch")
+    return (reached.join(sketches.select("day"), "day", "left_semi").groupBy("day")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("est")))

@@ -63,7 +63,7 @@ def basket_counts(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     return baskets.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_baskets"))
 
 
-def _candidates(prev: DataFrame, g: list[str], k: int) -> DataFrame:
+def candidate_itemsets(prev: DataFrame, g: list[str], k: int) -> DataFrame:
     """Candidate k-itemsets from the frequent (k-1)-itemsets of each group, for k of 3 and more."""
     p = prev.select(*g, F.col("itemsets").alias("_x"))
     left = p.select(*g, F.slice("_x", 1, k - 2).alias("_prefix"),
@@ -123,7 +123,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, group_cols: Sequen
             counted = (tx.select(*g, "weight", F.inline(item_pairs(F.col("items"))))
                        .groupBy(*g, F.array("item_a", "item_b").alias("cand")).agg(F.sum("weight").alias("freq")))
         else:
-            cands = _cut_lineage(_candidates(level, g, k))
+            cands = _cut_lineage(candidate_itemsets(level, g, k))
             if cands.isEmpty():
                 break
             starts = (tx.where(F.size("items") >= k)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import product
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cartlens.operators.features import time_columns
+from cartlens.session import materialize
 
 REVENUE_TYPE = "decimal(38,4)"
 
@@ -104,3 +109,30 @@ def null_profile(lines: DataFrame) -> DataFrame:
     return long.select("column_name", "null_count", "blank_count",
                        F.try_divide(F.col("null_count").cast("double"), F.col("_total").cast("double")).alias("null_share"),
                        F.col("_total").alias("total_rows"))
+
+
+def revenue_subtotals(valid_lines: DataFrame) -> DataFrame:
+    """Units, revenue and orders by month, category and reorder flag, with all subtotals.
+
+    ``all_*`` tells a dimension that is summed over from lines that lack its value.  Units and
+    revenue add up, so only the finest sums are rolled up.  Orders don't: each order is
+    reduced to its distinct cells first and then counts once in each row it belongs to.
+    """
+    dims = {"month_year": "all_months", "product_category": "all_categories", "is_reorder": "all_reorder"}
+    cells = materialize(valid_lines.withColumn("month_year", F.date_format("order_timestamp", "yyyy-MM")).groupBy("order_id", *dims)
+                        .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).cast(REVENUE_TYPE).alias("revenue")), "order-cells")
+    sums = (cells.groupBy(*dims).agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")).cube(*dims)
+            .agg(*((F.grouping(d) == 1).alias(flag) for d, flag in dims.items()), F.sum("units").cast("long").alias("units"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue")))
+
+    def level(summed: tuple[bool, ...]) -> Column:
+        row = lambda cell: F.struct(*(F.lit(s).alias(flag) for s, flag in zip(summed, dims.values())),
+                                    *((F.lit(None).cast(cells.schema[d].dataType) if s else cell[d]).alias(d) for s, d in zip(summed, dims)))
+        return F.array_distinct(F.transform("_cells", row))
+
+    per_order = cells.where("order_id is not null").groupBy("order_id").agg(F.collect_list(F.struct(*dims)).alias("_cells"))
+    rows = per_order.select(F.inline(F.flatten(F.array(*map(level, product((False, True), repeat=3))))))
+    orders = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("orders")).withColumnsRenamed({c: f"_{c}" for c in rows.columns})
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns))
+    return (sums.join(orders, same, "left")
+            .select(*dims.values(), *dims, "units", "revenue", F.coalesce("orders", F.lit(0)).cast("long").alias("orders")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.items import label
-from cartlens.operators import graph, mining, pairs
+from cartlens.operators import communities, graph, mining, pairs
 from cartlens.operators.baskets import basket_items, dated_baskets
 from cartlens.plans import rules as rule_jobs
 from cartlens.plans.common import order_baskets
@@ -112,3 +112,17 @@ def rule_graph_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.8
              .select(F.element_at("antecedents", 1).alias("src"), F.element_at("consequents", 1).alias("dst"),
                      F.col("lift").alias("weight")))
     return graph.weighted_pagerank(edges, damping)
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped by what is bought together, at least as well as their catalogue categories do."""
+    lines = tables.order_lines(spark, data_dir).withColumn("product_id", F.col("product_id").cast("string"))
+    folded = materialize(pairs.fold_baskets(basket_items(lines, "order_id", "product_id")), "product-baskets")
+    nodes = materialize(folded.select(F.explode(F.col("items").cast("array<bigint>")).alias("item")).distinct(), "product-nodes")
+    edges = (folded.select("weight", F.inline(pairs.item_pairs(F.col("items")))).groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight"))
+             .select(F.col("item_a").cast("long").alias("src"), F.col("item_b").cast("long").alias("dst"), "weight"))
+    edges = materialize(edges, "product-edges")
+    linked = graph.connected_components(nodes, edges).select("item", F.col("component").cast("string").alias("community"))
+    catalogue = tables.products(spark, data_dir).select(F.col("product_id").alias("item"), F.col("product_category").alias("community"))
+    sorted_in = nodes.join(catalogue, "item", "left").select("item", F.coalesce("community", F.lit("")).alias("community"))
+    return communities.communities(nodes, edges, [linked, sorted_in]).withColumnRenamed("item", "product_id")

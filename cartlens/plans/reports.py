@@ -57,3 +57,8 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and blank texts per column of the order lines."""
     return reports.null_profile(tables.order_lines(spark, data_dir))
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by month, category and reorder flag with every subtotal and the grand total."""
+    return reports.revenue_subtotals(valid_lines(spark, data_dir))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import itemsets as itemset_ops
-from cartlens.operators import mining
+from cartlens.operators import mining, revenue_sets, significance
 from cartlens.operators.baskets import basket_items, sessions
 from cartlens.operators.versions import latest_version
 from cartlens.plans.common import DEFAULTS, MiningParams, order_baskets, scored_rules_from_baskets
+from cartlens.session import materialize
 from cartlens.sources import tables
 
 ITEMSET_COLUMNS = ["itemsets", "freq", "support", "length"]
@@ -163,3 +164,14 @@ def support_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def itemset_size_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets per length."""
     return itemset_ops.itemset_size_counts(order_itemsets(spark, data_dir))
+
+
+def high_revenue_itemsets(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Every category set whose joint purchases bring at least 2% of revenue."""
+    return revenue_sets.high_revenue_itemsets(revenue_sets.basket_revenue(tables.order_lines(spark, data_dir)), min_share)
+
+
+def rule_significance(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """All rules of the sets on at least 1% of orders, with p-values corrected for testing many."""
+    found = mining.frequent_itemsets(order_baskets(spark, data_dir), min_support)
+    return significance.rule_significance(materialize(mining.association_rules(found), "candidate-rules"))
