@@ -44,13 +44,18 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _hashes(padded: bytes, n: int, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes, 8 or more, from each of ``n`` places on."""
-    found = np.zeros(n, np.uint64)
-    for offset in [*range(0, width - 8, 8), width - 8]:
-        found ^= np.ndarray((n,), "<u8", padded, offset, (1,))
-        found *= _MIX
-        found ^= found >> np.uint64(29)
+def _hashes(padded: bytes, n: int, width: int, at: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the ``width`` bytes, 8 or more, from each of the first ``n`` places on, or
+    from those ``at`` only."""
+    views = [np.ndarray((n,), "<u8", padded, offset, (1,)) for offset in [*range(0, width - 8, 8), width - 8]]
+    found = np.zeros(n if at is None else len(at), np.uint64)
+    for start in range(0, len(found), 1 << 14):  # parts that stay in the processor's cache
+        part = slice(start, start + (1 << 14))
+        own, places = found[part], part if at is None else at[part]
+        for view in views:
+            own ^= view[places]
+            own *= _MIX
+            own ^= own >> np.uint64(29)
     return found
 
 
@@ -113,7 +118,7 @@ def maximal_repeats(padded: bytes, at: np.ndarray, room: np.ndarray, before: np.
     if len(at) < 2:
         return np.arange(len(at)), np.zeros((0, 3), np.int64)
     width = int(room.max())
-    letters = np.frombuffer(padded, np.uint8)[np.minimum(at[:, None] + np.arange(width), len(padded) - 1)]
+    letters = np.ndarray((len(padded), width), np.uint8, padded + bytes(width), strides=(1, 1))[at]
     letters[np.arange(width) >= room[:, None]] = 0
     # Of suffixes alike but for bytes of value 0 at their end, the shorter comes first.
     order = np.argsort(room, kind="stable")
@@ -136,7 +141,7 @@ def earlier_copies(bodies: bytes, sizes: np.ndarray, place: np.ndarray, least: i
     owner = np.repeat(np.arange(len(sizes)), sizes)
     at = _ranges(starts, sizes)
     padded = bodies + bytes(least + 8)
-    window = _hashes(padded, len(bodies), least)[at]
+    window = _hashes(padded, len(bodies), least, at)
     # What stands before a context is unknown, so it counts as different from all else.
     before = np.where(at == starts[owner], 256 + owner, np.frombuffer(padded, np.uint8)[at - 1])
     order = np.argsort(window, kind="stable")
@@ -149,25 +154,40 @@ def earlier_copies(bodies: bytes, sizes: np.ndarray, place: np.ndarray, least: i
     at, owner, before = at[chosen], owner[chosen], before[chosen]
     order, repeats = maximal_repeats(padded, at, starts[owner] + lengths[owner] - at, before, least)
     length, first, last = repeats.T
-    held = _ranges(first, last - first + 1)
-    occurrence, size = order[held], np.repeat(length, last - first + 1)
-    documents_of = place[owner[occurrence]]
-    if len(held):
-        groups = np.cumsum(last - first + 1) - (last - first + 1)
-        later = documents_of > np.repeat(np.minimum.reduceat(documents_of, groups), last - first + 1)
-        occurrence, size = occurrence[later], size[later]
-    return owner[occurrence], at[occurrence] - starts[owner[occurrence]], size
-
-
-def united(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans as few spans that neither overlap nor touch."""
+    n = last - first + 1
+    occurrence = order[_ranges(first, n)]
+    longest = np.zeros(len(at), np.int64)  # of the repeats from each suffix on that an earlier document holds
+    if len(n):
+        earliest = np.minimum.reduceat(place[owner[occurrence]], np.cumsum(n) - n)
+        np.maximum.at(longest, occurrence, np.where(place[owner[occurrence]] > np.repeat(earliest, n), np.repeat(length, n), 0))
+    held = np.flatnonzero(longest)
+    start, end = united(at[held], at[held] + longest[held], starts)
+    context = np.searchsorted(starts, start, side="right") - 1
+    return context, start - starts[context], end - start
+
+
+def united(start: np.ndarray, end: np.ndarray, borders: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The spans as few spans that neither overlap nor touch, unless at one of the ``borders``."""
     order = np.argsort(start, kind="stable")
     start, end = start[order], np.maximum.accumulate(end[order])
     new = np.concatenate(([True], start[1:] > end[:-1]))[:len(start)]
+    if borders is not None and len(start):
+        of = np.searchsorted(borders, start, side="right")
+        new[1:] |= of[1:] != of[:-1]
     heads = np.flatnonzero(new)
     return start[heads], end[np.append(heads[1:], len(start))[:len(heads)] - 1]
 
 
+def joined_spans(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Packed rows, starts and ends, with the spans of each row united."""
+    order = np.lexsort((start, row))
+    row, start, end = row[order], start[order].astype(np.int64), end[order].astype(np.int64)
+    rank = np.cumsum(np.concatenate(([0], row[1:] != row[:-1]))[:len(row)]) << 32  # rows apart, so that only spans of one are joined
+    start, end = united(rank + start, rank + end)
+    heads = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1]))[:len(row)])
+    return row[heads][start >> 32].tobytes(), *((place & 0xFFFFFFFF).astype(np.int32).tobytes() for place in (start, end))
+
+
 def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -197,7 +217,7 @@ def repeated_spans(texts: DataFrame, n_buckets: int, least: int) -> DataFrame:
     document with a smaller place holds too.  ``texts`` is ``(block, row, place, text)``."""
     ask = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("grams", pa.binary()), ("holders", pa.binary())])
     answer = pa.schema([("block", pa.int64()), ("shared", pa.binary()), ("common", pa.binary())])
-    travel = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in ("body", "size", "row", "place", "start", "end"))])
+    travel = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in ("body", "size", "place", "at", "row", "start", "end"))])
     spans = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("row", "start", "end"))])
     bucket_of = lambda hashes: (hashes >> np.uint64(8)) % np.uint64(n_buckets)
 
@@ -251,8 +271,9 @@ def repeated_spans(texts: DataFrame, n_buckets: int, least: int) -> DataFrame:
         body, size, row, place, start, gram = (np.concatenate(column) for column in zip(*parts))
         lengths = size + least - 1
         begins = np.cumsum(lengths) - lengths
-        window = _hashes(body.tobytes() + bytes(least + 8), len(body), least) if len(body) else np.zeros(0, np.uint64)
-        name = (window[begins] * _MIX ^ window[begins + size - 1]) * _MIX + size.astype(np.uint64)
+        padded = body.tobytes() + bytes(least + 8)
+        first_window, last_window = (_hashes(padded, len(body), least, at) for at in (begins, begins + size - 1))
+        name = (first_window * _MIX ^ last_window) * _MIX + size.astype(np.uint64)
         order = np.lexsort((place, name))
         head = np.maximum.accumulate(np.where(np.concatenate(([True], np.diff(name[order]) != 0))[:len(order)], np.arange(len(order)), 0))
         later, first = order, order[head]
@@ -265,26 +286,28 @@ def repeated_spans(texts: DataFrame, n_buckets: int, least: int) -> DataFrame:
         differ = body[_ranges(begins[later], n)] != body[_ranges(begins[first], n)]
         equal = ~np.logical_or.reduceat(differ, np.cumsum(n) - n) if len(n) else np.zeros(0, bool)
         settled = later[equal]
-        rows = [(-1 - number, number, b"", b"", row[settled].tobytes(), b"", start[settled].astype(np.int32).tobytes(), (start + lengths)[settled].astype(np.int32).tobytes())]
+        rows = [(-1 - number, number, b"", b"", b"", b"", *joined_spans(row[settled], start[settled], (start + lengths)[settled]))]
         left = np.setdiff1d(np.arange(len(size)), settled, assume_unique=True)
         order, runs = _dealt(bucket_of(gram[left]))
         left = left[order]
         for bucket, a, b in runs:
             i = left[a:b]
-            rows.append((bucket, number, body[_ranges(begins[i], lengths[i])].tobytes(), size[i].astype(np.uint16).tobytes(), row[i].tobytes(),
-                         place[i].tobytes(), start[i].astype(np.int32).tobytes(), b""))
+            rows.append((bucket, number, pa.compress(body[_ranges(begins[i], lengths[i])].tobytes(), "zstd", asbytes=True), size[i].astype(np.uint16).tobytes(),
+                         place[i].tobytes(), start[i].astype(np.int32).tobytes(), row[i].tobytes(), b"", b""))
         return _table(travel, rows)
 
     def found_spans(bucket: pa.Table) -> pa.Table:
         if bucket.column("bucket")[0].as_py() < 0:
             return bucket.select(spans.names).cast(spans)
-        size, row, place, start = (_numbers(bucket.column(c), kind) for c, kind in (("size", np.uint16), ("row", np.int64), ("place", np.int64), ("start", np.int32)))
-        context, offset, length = earlier_copies(b"".join(bucket.column("body").to_pylist()), size.astype(np.int64), place, least)
+        size, place, start, row = (_numbers(bucket.column(c), kind) for c, kind in (("size", np.uint16), ("place", np.int64), ("at", np.int32), ("row", np.int64)))
+        whole = [int(np.frombuffer(own, np.uint16).sum(dtype=np.int64)) + len(own) // 2 * (least - 1) for own in bucket.column("size").to_pylist()]
+        bodies = b"".join([pa.decompress(own, n, "zstd", asbytes=True) for own, n in zip(bucket.column("body").to_pylist(), whole)])
+        context, offset, length = earlier_copies(bodies, size.astype(np.int64), place, least)
         block = np.repeat(bucket.column("block").to_numpy(), [len(r) // 8 for r in bucket.column("row").to_pylist()])[context]
         order, runs = _dealt(block)
-        begin = (start[context] + offset)[order].astype(np.int32)
-        end, row = begin + length[order].astype(np.int32), row[context][order]
-        return _table(spans, [(number, row[a:b].tobytes(), begin[a:b].tobytes(), end[a:b].tobytes()) for number, a, b in runs])
+        begin = (start[context] + offset)[order]
+        end, row = begin + length[order], row[context][order]
+        return _table(spans, [(number, *joined_spans(row[a:b], begin[a:b], end[a:b])) for number, a, b in runs])
 
     schema = lambda fields: ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'binary'}" for f in fields)
     by_block = texts.groupBy("block")
