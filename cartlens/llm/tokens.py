@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cartlens.llm.batches import documents, pieces, raw_texts
 
@@ -52,13 +53,16 @@ class TokenCounter:
         self._bytes = np.zeros(self._encoding.max_token_value + 1, dtype=np.int64)
         for token, i in [*ranks.items(), *((k.encode(), v) for k, v in special.items())]:
             self._bytes[i] = len(token)
-        self.chunk, self.overlap = chunk, overlap
+        self.chunk, self.overlap, self._definition = chunk, overlap, definition
 
     def encode(self, text: str) -> list[int]:
         return self._encoding.encode(text, allowed_special="all")
 
     def count(self, text: str) -> int:
-        return len(self.encode(text)) if len(text) <= self.chunk else self._spliced(text)
+        try:
+            return len(self.encode(text)) if len(text) <= self.chunk else self._spliced(text)
+        except ValueError:  # tiktoken gives up on blanks in a row by the hundred thousand
+            return len(Tokenizer.from_str(self._definition).encode(text, add_special_tokens=False).ids)
 
     def _offsets(self, ids: list[int]) -> np.ndarray:
         """Byte offset at which each token starts, and the end of the last."""

@@ -23,6 +23,11 @@ def test_chunks_splice_to_the_count_of_the_whole_text(reference):
     assert [counter.count(t) for t in texts] == [reference(t) for t in texts]
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 1_500_000, "a" + " " * 1_200_000 + "word"], ids=["blanks", "breaks", "word"])
+def test_very_long_runs_of_blanks(reference, text):
+    assert TokenCounter(open(PATH, encoding="utf-8").read()).count(text) == reference(text)
+
+
 def test_odd_rows(spark, odd_docs, reference):
     rows = count_tokens(odd_docs, open(PATH, encoding="utf-8").read()).collect()
     assert len(rows) == odd_docs.count()
