@@ -179,12 +179,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, distance: int = 4) ->
     never names a group that has another id.
     """
     marked = materialize(fingerprints(docs, width), "fingerprints")
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints-distinct")
-    links = close_pairs(distinct.where("node is not null"), distance)
-    groups = linked_components(links)
-    named = (distinct.join(groups, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return (marked.join(named, "fingerprint")
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints-distinct")
+    links = close_pairs(distinct.select("fingerprint", F.col("fingerprint").alias("node")), distance)
+    # Fingerprints are the nodes, so rows without an id link others, and texts that share one stay apart.
+    groups = linked_components(links).withColumnRenamed("node", "fingerprint")
+    members = materialize(distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
+    names = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    return (marked.join(members.join(names, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

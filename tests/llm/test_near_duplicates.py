@@ -4,6 +4,7 @@ import re
 import numpy as np
 import xxhash
 
+from cartlens.llm import near_duplicates
 from cartlens.llm.near_duplicates import allocate, bit_counts, close_pairs, document_near_duplicates, fingerprint, near_duplicate_groups
 
 
@@ -71,3 +72,11 @@ def test_odd_rows(spark, odd_docs):
     assert {(r.fingerprint, r.component_id) for r in empty} == {("0" * 16, 0)}
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
     assert fingerprint(b"") == 0 and bit_counts(spark.createDataFrame([], "fingerprint long")).sum() == 0
+
+
+def test_rows_without_an_id_link_others_and_texts_under_one_id_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "fingerprints", lambda docs, width: docs.select("doc_id", "fingerprint"))
+    far = 0x0F0F_F0F0_1234_5678
+    rows = [(1, 0), (None, 0b111), (2, 0b1111111), (5, far), (5, 0b1 << 40), (3, far ^ 1), (None, 0x7777_0000_7777_0000)]
+    got = {(r.doc_id, int(r.fingerprint, 16)): r.component_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, fingerprint long"), distance=4).collect()}
+    assert got == {(1, 0): 1, (None, 0b111): 1, (2, 0b1111111): 1, (5, 1 << 40): 1, (5, far): 3, (3, far ^ 1): 3, (None, 0x7777_0000_7777_0000): None}
