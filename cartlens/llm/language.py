@@ -21,6 +21,7 @@ from cartlens.llm.batches import documents, pieces, raw_texts
 DIMENSIONS = 1024
 _SCALE = 1 << 20  # profiles are summed as whole numbers, so the order of rows doesn't matter
 _SPACE = 0
+_AT_ONCE = 8192  # trigrams whose vectors are held at a time
 
 
 class GramEncoder:
@@ -38,8 +39,9 @@ class GramEncoder:
             self._vectors[letter] = draw.integers(0, 2, self.dimensions, dtype=np.int8) * 2 - 1
         return self._vectors[letter]
 
-    def counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of each distinct trigram by text, and the trigrams' vectors."""
+    def counts(self, texts: list[str]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+        """The number of trigrams of each text, and for some thousand distinct trigrams at a
+        time, how often each text has them, and their vectors."""
         joined = "\n".join(texts).lower() + "\n"
         # Lower-casing can lengthen a text, so lengths are taken afterwards.
         points = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype="<u4")
@@ -55,12 +57,22 @@ class GramEncoder:
         middle = np.flatnonzero(letters[:-1] != _SPACE)
         gram = (codes[middle] * size + codes[middle + 1]) * size + codes[middle + 2]
         grams, which = self._distinct(gram, size ** 3)
-        table = np.bincount(owner[middle] * len(grams) + which, minlength=len(texts) * len(grams))
-        bound = np.ones((len(grams), self.dimensions), dtype=np.int8)
+        return np.bincount(owner[middle], minlength=len(texts)), self._bound(alphabet, grams, which, owner[middle], len(texts))
+
+    def _bound(self, alphabet: np.ndarray, grams: np.ndarray, which: np.ndarray, owner: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         vectors = np.stack([self._vector(int(c)) for c in alphabet])
-        for place, part in enumerate((grams // size // size, grams // size % size, grams % size)):
-            bound *= np.roll(vectors, place, axis=1)[part]
-        return table.reshape(len(texts), len(grams)).astype(np.float32), bound.astype(np.float32)
+        rotated = [np.roll(vectors, place, axis=1) for place in range(3)]
+        if len(grams) > _AT_ONCE:
+            order = np.argsort(which, kind="stable")
+            which, owner = which[order], owner[order]
+        for start in range(0, len(grams), _AT_ONCE):
+            own = grams[start:start + _AT_ONCE]
+            part = slice(*np.searchsorted(which, (start, start + len(own)))) if len(grams) > _AT_ONCE else slice(None)
+            table = np.bincount(owner[part] * len(own) + which[part] - start, minlength=n * len(own))
+            bound = np.ones((len(own), self.dimensions), dtype=np.int8)
+            for letters, code in zip(rotated, (own // len(alphabet) // len(alphabet), own // len(alphabet) % len(alphabet), own % len(alphabet))):
+                bound *= letters[code]
+            yield table.reshape(n, len(own)).astype(np.float32), bound.astype(np.float32)
 
     @staticmethod
     def _distinct(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,11 +106,13 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sums = GramEncoder(dimensions, seed), {}
         for batch in pieces(batches, "text", max_bytes=1 << 20, max_rows=512):
-            table, vectors = encoder.counts(_texts(batch))
-            table /= np.maximum(table.sum(axis=1, keepdims=True), 1)
+            total, parts = encoder.counts(_texts(batch))
+            share = (1 / np.maximum(total, 1)).astype(np.float32)
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
-            for lang in set(langs):
-                sums[lang] = sums.get(lang, 0) + table[langs == lang].sum(axis=0) @ vectors
+            of_lang = {lang: np.where(langs == lang, share, np.float32(0)) for lang in set(langs)}
+            for table, vectors in parts:
+                for lang, weights in of_lang.items():
+                    sums[lang] = sums.get(lang, 0) + weights @ table @ vectors
         for lang, vector in sums.items():
             yield pa.RecordBatch.from_arrays([
                 pa.array([lang] * dimensions), pa.array(np.arange(dimensions, dtype=np.int32)),
@@ -122,23 +136,30 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text_col: str
     texts when no language was learned.  All columns and rows are kept; columns
     that already have the new names are replaced.
     """
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<lang:string,score:double>")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = GramEncoder(profiles.vectors.shape[1], profiles.seed)
         names = np.array([*profiles.languages, "und"], dtype=object)
-        for batch in pieces(batches, text_col, max_bytes=1 << 20, max_rows=512):
-            table, vectors = encoder.counts([raw.decode("utf-8", "replace") for raw in raw_texts(batch, text_col)])
-            best, score = np.full(len(table), -1), np.zeros(len(table))
-            if profiles.languages:
-                bundled = table @ vectors
-                cosine = bundled @ profiles.vectors.T / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
-                best = np.where(table.any(axis=1), cosine.argmax(axis=1), -1)
-                score = np.where(best < 0, 0, np.clip(cosine.max(axis=1), 0, 1)).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best].tolist(), pa.string()), pa.array(score)],
-                                             names=[*batch.schema.names, lang_col, score_col])
-
+        for column in texts:
+            found, scores = [], []
+            for batch in pieces([pa.RecordBatch.from_arrays([column], names=["text"])], "text", max_bytes=1 << 20, max_rows=512):
+                total, parts = encoder.counts(_texts(batch))
+                best, score = np.full(len(total), -1), np.zeros(len(total))
+                if profiles.languages:
+                    bundled = np.zeros((len(total), encoder.dimensions), np.float32)
+                    for table, vectors in parts:
+                        bundled += table @ vectors
+                    cosine = bundled @ profiles.vectors.T / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
+                    best = np.where(total > 0, cosine.argmax(axis=1), -1)
+                    score = np.where(best < 0, 0, np.clip(cosine.max(axis=1), 0, 1)).astype(np.float64)
+                found += names[best].tolist()
+                scores.append(score)
+            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], names=["lang", "score"])
+
+    # Only the texts go to Python; the other columns stay where they are.
     kept = docs.drop(lang_col, score_col)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), f"`{lang_col}` string, `{score_col}` double"])
-    return kept.mapInArrow(predict, schema)
+    judged = kept.withColumn("_judged", predict(F.col(text_col)))
+    return judged.select(*(F.col(f"`{c}`") for c in kept.columns), F.col("_judged.lang").alias(lang_col), F.col("_judged.score").alias(score_col))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from cartlens.llm.language import document_languages, identify_language, learn_profiles
+from cartlens.llm import language
+from cartlens.llm.language import GramEncoder, document_languages, identify_language, learn_profiles
 from cartlens.llm.toxicity import fit_cumulative_link, learn_severity, score_severity
 
 # Made-up sentences for the tests.
@@ -21,6 +24,29 @@ def test_languages_of_new_sentences(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_blocks_of_trigrams_give_the_same_vectors(monkeypatch):
+    draw = np.random.default_rng(1)
+    texts = ["".join(map(chr, draw.integers(0x4E00, 0x9FA0, 300))), "plain words here", "", "一二 三"]
+
+    def vectors():
+        total, parts = GramEncoder(64).counts(texts)
+        return total.tolist(), sum(table @ bound for table, bound in parts).tolist()
+
+    whole = vectors()
+    monkeypatch.setattr(language, "_AT_ONCE", 7)
+    assert vectors() == whole and whole[0] == [300, 14, 0, 3]
+
+
+def test_a_long_chinese_text_takes_little_memory():
+    draw = np.random.default_rng(3)
+    text = "".join(map(chr, draw.integers(0x4E00, 0x9FA0, 1_000_000)))
+    tracemalloc.start()
+    total, parts = GramEncoder().counts([text])
+    assert sum(int(table.sum()) for table, _ in parts) == total[0] == 1_000_000
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+
+
 def test_held_out_documents_get_their_language(spark, tables):
     lang = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang").collect()}
     rows = [r for r in document_languages(spark, tables).collect() if r.held_out and lang[r.doc_id] and r.lang_pred != "und"]
