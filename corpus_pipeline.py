@@ -3,7 +3,7 @@ the one before it kept."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.decontamination import benchmark_leaks
@@ -14,6 +14,12 @@ from cartlens.llm.near_duplicates import near_duplicate_groups
 from cartlens.session import materialize
 
 
+def row_name() -> Column:
+    """What tells a document from others.  Ids may be missing or stand for several texts, so
+    the text is part of it; names without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus itself labels.  A text
     goes if it is null, has no letter, or is like none of the languages."""
@@ -34,8 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """The document with the smallest id of each group of near-duplicates; one
     without an id only if the group has no other.  Rows that repeat an id and
     text are one document, of which one row stays."""
-    # Ids may be missing or stand for several texts, so the text is part of the name.
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    name = row_name()
     groups = materialize(near_duplicate_groups(docs.select(name.alias("doc_id"), "text")), "near-duplicates")
     first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_first")).agg(F.count(F.lit(1)).alias("_rows"))
     kept = docs.withColumn("_name", name).join(first, F.col("_name") == F.col("_first"))
@@ -44,10 +49,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark table.  A row without a
-    doc_id can't be told from others and stays."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(materialize(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    """Documents that hold no item of the benchmark table."""
+    named = docs.select(row_name().alias("doc_id"), "text")
+    leaks = benchmark_leaks(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaking = materialize(leaks.select(F.col("doc_id").alias("_leaking")).distinct(), "leaks")
+    return docs.join(leaking, row_name() == F.col("_leaking"), "left_anti")
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
