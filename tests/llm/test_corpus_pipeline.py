@@ -36,6 +36,15 @@ def test_repeated_passages_within_a_line_go(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {0: rows[0][1], 1: f"{text('own1x', 50)} {text('end1x', 50)}"}
 
 
+def test_leaks_go_by_id_and_text(spark, tmp_path):
+    item = "which river runs through the old town of the seven bridges. the answer is the river elbe in spring."
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = " ".join(f"own{i}" for i in range(60))
+    rows = [(1, clean), (1, f"{clean} {item}"), (None, item), (None, clean), (2, None)]
+    kept = corpus_pipeline.without_benchmarks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, clean), (None, clean), (2, None)], key=str)
+
+
 def test_stages_on_odd_rows(spark, odd_docs, tmp_path):
     spark.createDataFrame([(1, "an item of a benchmark that nobody holds")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for docs in (odd_docs, odd_docs.limit(0)):
