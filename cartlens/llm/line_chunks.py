@@ -12,11 +12,9 @@ and the others go.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,79 +22,103 @@ from cartlens.llm.batches import documents, pieces, raw_texts
 from cartlens.session import discard, materialize
 
 _BASE = 0x9E3779B97F4A7C15
+_MIX = 0xBF58476D1CE4E5B9
+_ALL = (1 << 64) - 1
 #: A piece ends after every third word on average.
 _WORDS = 3
 _BLANKS = " \t\n\v\f\r"
+_COLUMNS = ("text", "start", "size", "before", "after", "hash")
+#: Chunks that occur more often than this are compared in several tasks.
+_ROWS_A_PART = 2000
 
 
-class Chunk(NamedTuple):
-    """``size`` characters from ``start`` on.  The two chunks before and after it
-    take ``before`` and ``after`` characters."""
-    start: int
-    size: int
-    before: int
-    after: int
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, base & _ALL, np.uint64))))
 
 
-def rolling_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
+def rolling_hashes(hashes: np.ndarray, text: np.ndarray, window: int) -> np.ndarray:
     """A polynomial hash of each ``window`` neighbouring piece hashes, from the
-    first piece on; the last few windows are shorter."""
+    first piece on; the last few windows of a text are shorter."""
     rolled = hashes.copy()
     for k in range(1, min(window, len(hashes))):
-        rolled[:-k] += hashes[k:] * np.uint64(pow(_BASE, k, 1 << 64))
+        rolled[:-k] += np.where(text[k:] == text[:-k], hashes[k:] * np.uint64(pow(_BASE, k, 1 << 64)), np.uint64(0))
     return rolled
 
 
-def _piece_starts(codes: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+def _piece_starts(codes: np.ndarray, blank: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Where each piece starts: at every line, and after the picked words."""
-    ends = word_ends[word_ends > 3]
+    ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    ends = ends[ends - text_starts[np.searchsorted(text_starts, ends, side="right") - 1] > 3]
     letters = sum(codes[ends - k].astype(np.uint64) << np.uint64(16 * (k - 1)) for k in range(1, 5))
-    picked = ends[(letters * np.uint64(_BASE)) >> np.uint64(32) < (1 << 32) // _WORDS] + 1
-    starts = np.union1d(np.concatenate(([0], np.flatnonzero(codes == 10) + 1)), picked)
-    return starts[starts < len(codes)]
+    picked = (letters * np.uint64(_BASE)) >> np.uint64(32) < (1 << 32) // _WORDS
+    starts = np.zeros(len(codes) + 1, bool)
+    starts[0] = True
+    starts[1:] = codes == 10
+    starts[ends[picked] + 1] = True
+    return np.flatnonzero(starts[:-1])
 
 
-def line_chunks(text: str, window: int = 2) -> list[Chunk]:
-    """Each chunk with two or more pieces that hold words.  Neighbouring chunks
-    don't overlap."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    if len(codes) < 3:
-        return []
+def line_chunks(texts: list[str], window: int = 2) -> dict[str, np.ndarray]:
+    """Each chunk with two or more pieces that hold words.
+
+    ``text`` is the text's place in the list, and the chunk takes ``size``
+    characters from ``start`` on.  The two chunks before and after it take
+    ``before`` and ``after`` characters.  ``hash`` covers its characters without
+    the blanks at its end.  Neighbouring chunks don't overlap.
+    """
+    lengths = np.array([len(text) for text in texts], np.int64)
+    # A line break ends every text, so no piece or word reaches into the next.
+    codes = np.frombuffer("".join(f"{text}\n" for text in texts).encode("utf-32-le", "replace"), np.uint32)
+    text_starts = np.cumsum(lengths + 1) - lengths - 1
+    text_ends = text_starts + lengths
     blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    starts = _piece_starts(codes, np.flatnonzero(blank[1:] & ~blank[:-1]) + 1)
-    if len(starts) < 2:
-        return []
-    places = [*starts.tolist(), len(text)]
-    hashes = np.array([xxhash.xxh64_intdigest(text[a:b].rstrip(_BLANKS).encode("utf-8", "replace"))
-                       for a, b in zip(places, places[1:])], np.uint64)
-    rolled = rolling_hashes(hashes, window)
-    cuts = np.flatnonzero((rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] <= rolled[2:])) + 1
-    bounds = np.concatenate(([0], cuts, [len(starts)]))
-    seen = np.concatenate(([0], np.cumsum(~blank)))[places]
-    kept = np.add.reduceat(seen[1:] > seen[:-1], bounds[:-1], dtype=int) > 1
-    at = np.array(places)[bounds]
-    around = np.concatenate((at[:1], at[:1], at, at[-1:], at[-1:]))
-    columns = at[:-1], np.diff(at), at[:-1] - around[:-5], around[5:] - at[1:]
-    return list(map(Chunk, *(column[kept].tolist() for column in columns)))
+    starts = _piece_starts(codes, blank, text_starts)
+    text = np.searchsorted(text_starts, starts, side="right") - 1
+    inside = starts < text_ends[text]
+    starts, text = starts[inside], text[inside]
+    if not len(starts):
+        return {name: np.zeros(0, np.int64) for name in _COLUMNS}
+    ends = np.minimum(np.append(starts[1:], len(codes)), text_ends[text])
+
+    # The hash of characters a to b is a difference of sums, moved to power 0.
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(codes) - 1), out=sums[1:])
+    moved = _powers(pow(_BASE, -1, 1 << 64), len(codes) - 1)
+    last_word = np.maximum.accumulate(np.where(blank, 0, np.arange(1, len(codes) + 1)))
+
+    def hashed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        b = np.maximum(a, last_word[b - 1])
+        value = (sums[b] - sums[a]) * moved[a] + (b - a).astype(np.uint64)
+        # The low bits of a product depend on low bits only: mix in the high ones.
+        value = (value ^ (value >> np.uint64(32))) * np.uint64(_MIX)
+        return value ^ (value >> np.uint64(29))
+
+    rolled = rolling_hashes(hashed(starts, ends), text, window)
+    first = np.append(True, text[1:] != text[:-1])
+    cut = first.copy()
+    cut[1:-1] |= (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] <= rolled[2:]) & ~first[2:]
+    bounds = np.flatnonzero(cut)
+    has_word = last_word[ends - 1] > starts
+    kept = np.add.reduceat(has_word, bounds, dtype=np.int64) > 1
+    text, at = text[bounds], starts[bounds]
+    end = np.append(ends[bounds[1:] - 1], ends[-1])
+    place = np.arange(len(at))
+    low, high = np.searchsorted(text, text, side="left"), np.searchsorted(text, text, side="right") - 1
+    before, after = at - at[np.maximum(place - 2, low)], end[np.minimum(place + 2, high)] - end
+    columns = text, at - text_starts[text], end - at, before, after, hashed(at, end).view(np.int64)
+    return {name: column[kept] for name, column in zip(_COLUMNS, columns)}
 
 
 def chunk_table(docs: DataFrame, window: int = 2) -> DataFrame:
     """``(doc_id, text_key, start, size, before, after, hash)`` for every chunk."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            index, chunks, hashes = [], [], []
-            for i, raw in enumerate(raw_texts(batch, "text")):
-                text = raw.decode("utf-8", "replace")
-                found = line_chunks(text, window)
-                index += [i] * len(found)
-                chunks += found
-                hashes += [xxhash.xxh3_64_intdigest(text[c.start:c.start + c.size].rstrip(_BLANKS).encode("utf-8", "replace")) for c in found]
-            index = pa.array(index, pa.int32())
-            numbers = np.array(chunks, np.int32).reshape(-1, len(Chunk._fields))
+        for batch in pieces(batches, "text", max_bytes=1 << 19):
+            chunks = line_chunks([raw.decode("utf-8", "replace") for raw in raw_texts(batch, "text")], window)
+            index = pa.array(chunks["text"])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(index), batch.column("text_key").take(index),
-                *(pa.array(column) for column in numbers.T.copy()), pa.array(np.array(hashes, np.uint64).view(np.int64))],
-                names=["doc_id", "text_key", *Chunk._fields, "hash"])
+                *(pa.array(chunks[name].astype(np.int32)) for name in _COLUMNS[1:-1]), pa.array(chunks["hash"])],
+                names=["doc_id", "text_key", *_COLUMNS[1:]])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text", F.hash("text").alias("text_key"))
@@ -104,31 +126,33 @@ def chunk_table(docs: DataFrame, window: int = 2) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """The rows of ``chunk_table`` whose hash repeats, each with ``first``, whether
-    it is the hash's first occurrence.  Hashes are counted with one small row for
-    each chunk."""
+    """The rows of ``chunk_table`` whose hash repeats, and the number of ``parts``
+    that a join deals the rows of this hash to.  Hashes are counted alone first;
+    most occur once, so few are left to join the chunks with."""
     chunks = materialize(chunk_table(docs, window), "line-chunks")
-    place = F.struct("doc_id", "text_key", "start")
-    repeated = (chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("_first"))
-                .where("times > 1").select("hash", "_first"))
-    again = materialize(chunks.join(repeated, "hash").withColumn("first", place == F.col("_first")).drop("_first"), "line-chunks-repeated")
+    repeated = materialize(chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("_times")).where("_times > 1")
+                           .select("hash", F.ceil(F.col("_times") / _ROWS_A_PART).cast("int").alias("parts")), "line-hashes-repeated")
+    again = materialize(chunks.join(repeated, "hash"), "line-chunks-repeated")
     discard(chunks)
+    discard(repeated)
     return again
 
 
 def _first_bodies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each of a text's ``_spans`` with its characters and those around it."""
+    """Each of a text's ``_spans`` with its place, its characters and those around it."""
     for batch in pieces(batches, "text"):
         batch = batch.filter(batch.column("_spans").is_valid())
-        rows = []
-        for raw, spans in zip(raw_texts(batch, "text"), batch.column("_spans").to_pylist()):
+        index, rows = [], []
+        for i, (raw, spans) in enumerate(zip(raw_texts(batch, "text"), batch.column("_spans").to_pylist())):
             text = raw.decode("utf-8", "replace")
+            index += [i] * len(spans)
             for s in spans:
                 a, b = s["start"], s["start"] + s["size"]
-                rows.append((s["hash"], text[a - s["before"]:a], text[a:b].rstrip(_BLANKS), text[b:b + s["after"]]))
-        columns = list(zip(*rows)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])],
-                                         names=["hash", "left", "body", "right"])
+                rows.append((a, s["hash"], s["parts"], text[a - s["before"]:a], text[a:b].rstrip(_BLANKS), text[b:b + s["after"]]))
+        columns = list(zip(*rows)) or [()] * 6
+        kinds = pa.int32(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string()
+        yield pa.RecordBatch.from_arrays([*(batch.column(name).take(pa.array(index, pa.int32())) for name in ("doc_id", "_key")), *map(pa.array, columns, kinds)],
+                                         names=["first_id", "first_key", "first_start", "hash", "parts", "left", "body", "right"])
 
 
 def shared_words(own: str, other: str) -> int:
@@ -188,15 +212,21 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_size: int = 60)
         marks = marks.withColumnsRenamed({"doc_id": "_id", "text_key": "_text_key"})
         return keyed.join(marks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left").drop("_id", "_text_key")
 
-    spans = again.where("first").groupBy(*text).agg(F.collect_set(F.struct("start", "size", "before", "after", "hash")).alias("_spans"))
-    bodies = held(spans).mapInArrow(_first_bodies, "hash long, left string, body string, right string").dropDuplicates(["hash"])
+    first = again.groupBy("hash").agg(F.min(F.struct(*text, "start", "size", "before", "after", "parts")).alias("_first")).select("hash", "_first.*")
+    spans = first.groupBy(*text).agg(F.collect_list(F.struct("start", "size", "before", "after", "hash", "parts")).alias("_spans"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    # Rows that repeat an id and text give each body again: one of them counts.
+    bodies = held(spans).mapInArrow(_first_bodies, f"first_id {id_type}, first_key int, first_start int, hash long, parts int, "
+                                                   "left string, body string, right string").dropDuplicates(["hash"])
+    bodies = bodies.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     in_text = Window.partitionBy(*text).orderBy("start")
-    # Rows that repeat an id and text bring each chunk again: one of them counts.
-    copies = (again.where("not first").select(*text, "start", "size", "hash")
-              .withColumn("_copy", F.coalesce(F.col("start") == F.lag("start").over(in_text), F.lit(False))).where("not _copy")
-              .withColumns({"_inner_left": F.coalesce(F.col("start") == F.lag(F.col("start") + F.col("size")).over(in_text), F.lit(False)),
-                            "_inner_right": F.coalesce(F.col("start") + F.col("size") == F.lead("start").over(in_text), F.lit(False))}))
-    matched = (copies.join(bodies, "hash").groupBy(*text)
+    copies = again.select(*text, "start", "size", "hash", F.pmod(F.xxhash64(*text, "start"), F.col("parts")).cast("int").alias("_part"))
+    itself = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")) & (F.col("start") == F.col("first_start"))
+    matched = (copies.join(bodies, ["hash", "_part"]).where(~itself)
+               .withColumn("_copy", F.coalesce(F.col("start") == F.lag("start").over(in_text), F.lit(False))).where("not _copy")
+               .withColumns({"_inner_left": F.coalesce(F.col("start") == F.lag(F.col("start") + F.col("size")).over(in_text), F.lit(False)),
+                             "_inner_right": F.coalesce(F.col("start") + F.col("size") == F.lead("start").over(in_text), F.lit(False))})
+               .groupBy(*text)
                .agg(F.collect_list(F.struct("start", "size", F.when(~F.col("_inner_left"), F.col("left")).alias("left"), "body",
                                             F.when(~F.col("_inner_right"), F.col("right")).alias("right"))).alias("_copies")))
 

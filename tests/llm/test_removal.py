@@ -16,7 +16,9 @@ def test_chunks_of_a_passage_dont_shift():
     found = []
     for before in (0, 1, 7):
         text = "\n".join([*lines(draw, before), *passage, *lines(draw, 5)])
-        found.append({text[c.start:c.start + c.size].rstrip("\n") for c in line_chunks(text)})
+        chunks = line_chunks(["other", text, ""])
+        assert set(chunks["text"]) == {1}
+        found.append({text[start:start + size].rstrip("\n") for start, size in zip(chunks["start"], chunks["size"])})
     inside = set.intersection(*found)
     assert sum(chunk.count("\n") + 1 for chunk in inside) >= 32
 
