@@ -15,6 +15,8 @@ from cartlens.llm.batches import documents
 #: marks are replaced by the other, which keeps all positions.
 _MARK, _OTHER = "\x01", "\x02"
 _CONTEXT = 40
+#: Pieces of a text whose places are summed up together; even, so that each block starts outside of a match.
+_BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -79,7 +81,8 @@ KINDS = (
          lambda v: F.lit(True), "mail|contact|write to"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
          lambda v: F.forall(F.split(v, r"\."), lambda part: part.cast("double") <= 255), "ip|address|host|server"),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", _card, "card|visa|credit|payment"),
+    # Shorter runs of digits can't be a card and aren't worth a mark.
+    Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", _card, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: _between(F.length(_digits(v)), 9, 15), "phone|call|tel|mobile|fax"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", mod_97, "iban|account|bank"),
     # Its digits have no checksum, so only the words before it tell.
@@ -89,25 +92,46 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(numbers: Column) -> Column:
+    """0 and the sum up to each number.  Each step copies the list, so lists must be short."""
+    return F.aggregate(numbers, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+
+
 def find_spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind: array of (kind, start, end, score), in
-    characters, end exclusive.  Matches don't overlap, the leftmost first."""
-    match = "struct<start:int,end:int,value:string,before:string>"
+    characters, end exclusive.  Matches don't overlap, the leftmost first.
+
+    The marked text is split into what lies outside and inside of matches, in turn.
+    Places are summed up within blocks of pieces, and each block is then moved by
+    the length of those before it, so the time grows with the number of matches.
+    """
     marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(_OTHER)), kind.pattern, f"{_MARK}$0{_MARK}")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.array().cast(f"array<{match}>").alias("found"))
-
-    def step(state: Column, piece: Column) -> Column:
-        end = state["at"] + F.length(piece)
-        here = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("value"), state["before"].alias("before"))
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), F.right(piece, F.lit(_CONTEXT)).alias("before"),
-                        F.when(state["inside"], F.concat(state["found"], F.array(here))).otherwise(state["found"]).alias("found"))
-
-    found = F.aggregate(F.split(marked, _MARK, -1), start, step, lambda state: state["found"])
-    scored = F.transform(F.filter(found, lambda m: kind.confirm(m["value"])), lambda m: F.struct(
-        F.lit(kind.name).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
-        (F.lit(kind.score) + F.when(F.lower(m["before"]).rlike(rf"\b({kind.context})"), kind.boost).otherwise(0.0)).alias("score")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    return F.when(text.rlike(kind.pattern), F.filter(scored, lambda s: s["score"] >= 0.5)).otherwise(none)
+
+    def match(block: Column, places: Column, i: Column) -> Column:
+        before = F.lower(F.right(F.get(block, i - 1), F.lit(_CONTEXT)))
+        score = F.lit(kind.score) + F.when(before.rlike(rf"\b({kind.context})"), kind.boost).otherwise(0.0)
+        return F.struct(F.lit(kind.name).alias("kind"), F.get(places, i).alias("start"), F.get(places, i + 1).alias("end"), score.alias("score"))
+
+    def in_block(block: Column) -> Column:
+        inside = F.filter(F.sequence(F.lit(0), F.size(block) - 1), lambda i: (i % 2 == 1) & kind.confirm(F.get(block, i)))
+        return _let(_running_sums(F.transform(block, F.length)), lambda places: F.struct(
+            F.element_at(places, -1).alias("length"),
+            F.filter(F.transform(inside, lambda i: match(block, places, i)), lambda m: m["score"] >= 0.5).alias("found")))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["found"], lambda m: F.struct(m["kind"].alias("kind"), (m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["score"].alias("score")))
+
+    blocks = _let(F.split(marked, _MARK, -1), lambda pieces: F.transform(
+        F.sequence(F.lit(1), F.size(pieces), F.lit(_BLOCK)), lambda at: _let(F.slice(pieces, at, F.lit(_BLOCK)), in_block)))
+    found = _let(blocks, lambda own: F.flatten(F.zip_with(
+        own, F.slice(_running_sums(F.transform(own, lambda block: block["length"])), F.lit(1), F.size(own)), moved)))
+    return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, text_col: str = "text", found_col: str = "found") -> DataFrame:

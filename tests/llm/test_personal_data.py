@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from cartlens.llm.personal_data import document_personal_data, find_personal_data
 
@@ -16,11 +17,12 @@ def luhn(digits):
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
-def plain(text):
+def plain(text, short=False):
     text, found = text or "", []
+    short = short or len(text) <= 9999  # the shorter patterns are slow on long runs
     checks = {
-        "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+" if len(text) > 9999 else r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
-        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)" if len(text) < 9999 else r"(?<![0-9])[0-9]+(\.[0-9]+){3}", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+" if not short else r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)" if short else r"(?<![0-9])[0-9]+(\.[0-9]+){3}", lambda v: all(int(p) <= 255 for p in v.split("."))),
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(re.sub("[^0-9]", "", v)) <= 19 and luhn(re.sub("[^0-9]", "", v))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(re.sub("[^0-9]", "", v)) <= 15),
     }
@@ -39,6 +41,17 @@ def test_spans_match_plain_search(spark):
         assert [(s.kind, s.start, s.end) for s in row.found if s.kind in ("email", "ip", "card", "phone")] == plain(TEXTS[row.doc_id]), row.doc_id
 
 
+def test_texts_with_very_many_matches(spark):
+    # Tables of made-up numbers and a made-up server log.
+    texts = [" ; ".join(f"{i % 90 + 10}" for i in range(200_000)), "\n".join(f"10.{i % 300}.0.{i % 256} ok" for i in range(50_000)),
+             ", ".join(f"{4000000000000000 + 7 * i}" for i in range(30_000))]
+    began = time.monotonic()
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert time.monotonic() - began < 60
+    for row in rows:
+        assert [(s.kind, s.start, s.end) for s in row.found] == plain(texts[row.doc_id], short=True)
+
+
 def test_checksums_and_context_decide_on_further_kinds(spark):
     docs = spark.createDataFrame([(4, TEXTS[4]), (5, TEXTS[5])], "doc_id long, text string")
     got = {r.doc_id: [TEXTS[r.doc_id][s.start:s.end] for s in r.found if s.kind in ("iban", "ssn")] for r in find_personal_data(docs).collect()}
