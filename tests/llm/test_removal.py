@@ -71,6 +71,35 @@ def test_passages_of_a_few_short_lines_go_to_their_ends(spark):
         assert sum(whole[40 * lines_each:40 * lines_each + 40]) >= 38  # a short passage may hold no whole chunk
 
 
+def test_removal_matches_a_search_for_every_earlier_word(spark):
+    """Words are unique here, so a word that an earlier text holds belongs to a copied passage."""
+    draw = random.Random(33)
+    fresh = iter(range(10 ** 6, 10 ** 7))
+    new = lambda n: [f"w{next(fresh) * 7919 % 10 ** 7}" for _ in range(n)]
+    passages = [new(draw.choice([6, 30, 52, 60, 200])) for _ in range(60)]
+    texts, copied = [], []
+    for _ in range(150):
+        parts = []
+        for own in draw.sample(passages, 3):
+            parts += [new(draw.randint(15, 60)), own]
+        parts.append(new(20))
+        texts.append(" ".join(word for part in parts for word in part))
+        copied.append([part for part in parts if part in passages])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in remove_repeated_chunks(docs).collect()}
+    seen, long_ones, gone = set(), 0, 0
+    for i, text in enumerate(texts):
+        left = set(got[i])
+        assert got[i] == [word for word in text.split() if word in left]
+        assert set(text.split()) - left <= seen
+        for own in copied[i]:
+            if own[0] in seen and len(own) >= 52:
+                long_ones += 1
+                gone += not left & set(own)
+        seen |= set(text.split())
+    assert long_ones > 100 and gone >= 0.97 * long_ones
+
+
 def test_line_chunks_of_odd_rows(spark, odd_docs):
     rows = remove_repeated_chunks(odd_docs).collect()
     assert len(rows) == odd_docs.count()
