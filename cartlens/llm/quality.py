@@ -11,17 +11,46 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.batches import documents, pieces, raw_texts, words
+from cartlens.llm.batches import documents, pieces, raw_texts
 
 _SYMBOLS = b"#*$%&|<>"
 _BLANKS = b" \t\n\v\f\r"
 
 
+class _SharedLengths:
+    """Shared lengths of neighbours in a growing order, with the least of any stretch."""
+
+    def __init__(self, n: int):
+        self.size = 1 << n.bit_length()
+        self.least = np.full(2 * self.size, np.iinfo(np.int32).max, np.int32)
+
+    def put(self, places: np.ndarray, lengths: np.ndarray) -> None:
+        """Set the length that each place shares with the one before it."""
+        self.least[self.size + places] = lengths
+        level = self.size
+        while level > 1:
+            np.minimum(self.least[level:2 * level:2], self.least[level + 1:2 * level:2], out=self.least[level // 2:level])
+            level //= 2
+
+    def between(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How much places ``a`` and ``b`` share, ``a`` before ``b``."""
+        found = np.full(len(a), np.iinfo(np.int32).max, np.int32)
+        low, high, open_ = a + 1 + self.size, b + 1 + self.size, np.arange(len(a))
+        while len(open_):
+            for side, node in ((low & 1, low), (high & 1, high - 1)):
+                odd = side == 1
+                found[open_[odd]] = np.minimum(found[open_[odd]], self.least[node[odd]])
+            low, high = (low + 1) >> 1, high >> 1
+            more = low < high
+            low, high, open_ = low[more], high[more], open_[more]
+        return found
+
+
 def repeated_lengths(codes: np.ndarray, text: np.ndarray, least: int) -> np.ndarray:
     """For every word, how many words from it on stand elsewhere in its text as
     well; 0 if fewer than ``least``.
@@ -29,68 +58,76 @@ def repeated_lengths(codes: np.ndarray, text: np.ndarray, least: int) -> np.ndar
     ``codes`` are word numbers and ``text`` the (ascending) text of each.  Many
     texts are sorted together: a suffix starts with its text's number, so only
     suffixes of one text are alike.  Each round doubles the length compared and
-    sorts only what is still tied.
+    sorts only what is still tied.  Two neighbours that a round tells apart share
+    that length and what the suffixes behind it share, which earlier rounds found.
     """
     n = len(codes)
-    repeated = np.zeros(n, dtype=np.int64)
     if not n:
-        return repeated
-    ends = np.searchsorted(text, text, side="right")
-    rank = np.empty(n, dtype=np.int64)
-    rank[:] = 0
-    tied, key, length = np.arange(n), text.astype(np.int64) * (codes.max() + 1) + codes, 0
-    levels = []
+        return np.zeros(0, dtype=np.int64)
+    ends = np.cumsum(np.bincount(text))
+    rank = np.zeros(n, dtype=np.int32)
+    shared = _SharedLengths(n)
+    tied, key, length = np.arange(n, dtype=np.int32), text.astype(np.int64) * (int(codes.max()) + 1) + codes, 0
     while len(tied):
         order = np.argsort(key, kind="stable")
         key, tied = key[order], tied[order]
-        place = np.arange(len(tied))
+        del order
+        place = np.arange(len(tied), dtype=np.int32)
         old = rank[tied]
         new_group = np.diff(key, prepend=key[0] - 1) != 0
         old_group = np.diff(old, prepend=old[0] - 1) != 0
         head = np.maximum.accumulate(np.where(new_group, place, 0))
-        rank[tied] = old + head - np.maximum.accumulate(np.where(old_group, place, 0))
-        levels.append(rank.copy())
+        new = old + head - np.maximum.accumulate(np.where(old_group, place, 0))
+        split = np.flatnonzero(new_group & ~old_group)
+        lengths = np.full(len(split), length, np.int32)
+        if length:
+            # Keys hold the ranks behind the compared words, and 0 at a text's end.
+            before, after = key[split - 1] % (n + 1) - 1, key[split] % (n + 1) - 1
+            inside = before >= 0
+            lengths[inside] += shared.between(before[inside], after[inside])
+        shared.put(new[split], lengths)
+        rank[tied] = new
         length = 2 * length or 1
-        alone = new_group & np.append(new_group[1:], True)
-        tied = tied[~alone]
-        after = tied + length
-        inside = after < ends[tied]
-        key = rank[tied] * (n + 1) + np.where(inside, rank[np.minimum(after, n - 1)] + 1, 0)
-    suffixes = np.empty(n, dtype=np.int64)
-    suffixes[rank] = np.arange(n)
-    a, b = suffixes[:-1], suffixes[1:]
-    top = least.bit_length() - 1  # the highest level that every wanted pair shares
-    if top >= len(levels):
-        return repeated
-    alike = levels[top][a] == levels[top][b]
-    a, b = a[alike], b[alike]
-    shared = np.zeros(len(a), dtype=np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        inside = (a + shared < ends[a]) & (b + shared < ends[b])
-        x, y = np.minimum(a + shared, n - 1), np.minimum(b + shared, n - 1)
-        shared += np.where(inside & (levels[k][x] == levels[k][y]), 1 << k, 0)
-    for side in (a, b):
-        np.maximum.at(repeated, side, shared)
-    return np.where(repeated >= least, repeated, 0)
+        tied = tied[~(new_group & np.append(new_group[1:], True))]
+        behind = tied.astype(np.int64) + length
+        inside = behind < ends[text[tied]]
+        key = rank[tied].astype(np.int64) * (n + 1)
+        key[inside] += rank[behind[inside]] + 1
+    lengths = np.append(shared.least[shared.size:shared.size + n], 0)
+    lengths[0] = 0
+    repeated = np.maximum(lengths[rank], lengths[rank + 1])
+    return np.where(repeated >= least, repeated, 0).astype(np.int64)
+
+
+def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word of all texts, equal for equal words, and the word's text."""
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), pc.list_value_length(split).to_numpy())
+    own = split.flatten()
+    filled = pc.greater(pc.binary_length(own), 0)
+    codes = own.filter(filled).dictionary_encode().indices.to_numpy()
+    return codes, text[filled.to_numpy(zero_copy_only=False)]
+
+
+def _repeated_lines(raw: bytes) -> int:
+    lines = [line for line in raw.split(b"\n") if line.strip()]
+    return len(lines) - len(set(lines))
 
 
 def text_measures(texts: list[bytes], least: int = 8) -> dict[str, np.ndarray]:
     """Counts for each text; repeats are passages of ``least`` or more words."""
-    own = [words(raw) for raw in texts]
-    n_words = np.array([len(w) for w in own], dtype=np.int64)
-    text = np.repeat(np.arange(len(texts)), n_words)
-    codes = pd.factorize(np.array([w for part in own for w in part], dtype=object))[0].astype(np.int64)
+    codes, text = word_codes(texts)
+    n_words = np.bincount(text, minlength=len(texts)).astype(np.int64)
     repeated = repeated_lengths(codes, text, least)
     at = np.flatnonzero(repeated)
     change = np.bincount(at, minlength=len(codes) + 1) - np.bincount(at + repeated[at], minlength=len(codes) + 1)
     longest = np.zeros(len(texts), dtype=np.int64)
     np.maximum.at(longest, text, repeated)
-    lines = [[line for line in raw.split(b"\n") if line.strip()] for raw in texts]
     return {
         "n_words": n_words,
         "word_chars": np.array([len(raw.decode("utf-8", "replace")) - sum(raw.count(c) for c in _BLANKS) for raw in texts], dtype=np.int64),
         "n_symbols": np.array([sum(raw.count(c) for c in _SYMBOLS) for raw in texts], dtype=np.int64),
-        "n_dup_lines": np.array([len(part) - len(set(part)) for part in lines], dtype=np.int64),
+        "n_dup_lines": np.array([_repeated_lines(raw) for raw in texts], dtype=np.int64),
         "n_repeat_words": np.bincount(text[np.cumsum(change)[:-1] > 0], minlength=len(texts)).astype(np.int64),
         "longest_repeat": longest,
     }

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 from cartlens.llm.quality import document_quality, quality_rules, text_measures
 
@@ -43,6 +44,15 @@ def test_repeats_of_random_words_match_brute_force():
     assert got["longest_repeat"].tolist() == [longest(own) for own in texts]
 
 
+def test_long_repetitive_texts_take_little_memory():
+    tracemalloc.start()
+    got = text_measures([b"word " * 1_000_000, b"a b c"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got["n_repeat_words"].tolist() == [1_000_000, 0] and got["longest_repeat"].tolist() == [999_999, 0]
+    assert peak < 150 << 20
+
+
 def test_odd_rows(spark, odd_docs):
     rows = quality_rules(odd_docs).collect()
     assert len(rows) == odd_docs.count()
