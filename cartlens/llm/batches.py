@@ -26,6 +26,8 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 2
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    # Workers live on after a task: give back what Arrow still holds.
+    pa.default_memory_pool().release_unused()
 
 
 def raw_texts(batch: pa.RecordBatch, text: str) -> list[bytes]:

@@ -273,10 +273,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_size: int = 60)
 
     @F.arrow_udf("array<struct<start:int,end:int,chunks:int>>")
     def passages(texts: pa.Array, copies: pa.Array) -> pa.Array:
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(copies), 0).to_numpy(zero_copy_only=False)).tolist()
-        rows = list(map(Copy._make, zip(*(column.to_pylist() for column in copies.flatten().flatten()))))
-        found = [shared_passages(raw.decode("utf-8", "replace"), rows[a:b], min_size) if b > a else []
-                 for raw, a, b in zip(texts.cast(pa.binary()).to_pylist(), [0, *ends], ends)]
+        found = []
+        for first in range(0, len(texts), 256):
+            some, theirs = texts.slice(first, 256), copies.slice(first, 256)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(theirs), 0).to_numpy(zero_copy_only=False)).tolist()
+            rows = list(map(Copy._make, zip(*(column.to_pylist() for column in theirs.flatten().flatten()))))
+            found += [shared_passages(raw.decode("utf-8", "replace"), rows[a:b], min_size) if b > a else []
+                      for raw, a, b in zip(some.cast(pa.binary()).to_pylist(), [0, *ends], ends)]
         columns = zip(*(passage for own in found for passage in own))
         parts = [pa.array(column, pa.int32()) for column in columns] or [pa.array([], pa.int32())] * 3
         offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
