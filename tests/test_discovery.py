@@ -117,6 +117,17 @@ def test_similar_items_are_exact_and_nearly_complete(spark):
     assert got.items() <= want.items() and len(got) >= 0.97 * len(want)
 
 
+def test_no_similar_pair_is_missed_beside_very_active_users(spark):
+    rnd = random.Random(6)
+    # Users 0 to 4 hold nearly everything; pairs share a tenth of their users or a little less.
+    users = {item: {u for u in range(5) if rnd.random() < 0.9} | set(rnd.sample(range(5, 400), rnd.choice([4, 18, 22]))) for item in range(300)}
+    holders = spark.createDataFrame([(i, u) for i, own in users.items() for u in own], "item long, user_id long")
+    got = [(r.item_a, r.item_b, r.shared) for r in similar_items(holders, 0.1).collect()]
+    both = ((a, b, len(users[a] & users[b])) for a, b in itertools.combinations(range(300), 2))
+    want = {(a, b, n) for a, b, n in both if n / len(users[a] | users[b]) >= 0.1}
+    assert len(got) == len(want) > 10_000 and set(got) == want
+
+
 def _modularity(edges, group) -> float:
     total = sum(w for _, _, w in edges)
     inside, degree = Counter(), Counter()
