@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -58,6 +59,17 @@ def test_threshold_sweep_of_no_baskets_keeps_every_row(spark):
     assert [(r.itemsets, r.rules, r.served_baskets, r.served_share) for r in got] == [(0, 0, 0, None)] * 2
 
 
+def test_side_counts_dont_try_every_basket_with_every_rule(spark):
+    # 15,000 baskets and 15,000 rules that all begin with the same item would be 225 million trials.
+    baskets = spark.range(15_000).selectExpr("array('A', concat('b', id)) as items", "2L as weight")
+    rules = spark.range(15_000).selectExpr("array('A', concat('b', id * 2)) as antecedents", "array('A') as consequents")
+    began = time.monotonic()
+    rows = evaluation.rule_counts(rules, baskets).collect()
+    assert time.monotonic() - began < 60
+    assert len(rows) == 15_000 and {r.c for r in rows} == {30_000}
+    assert sum(r.a for r in rows) == sum(r.j for r in rows) == 2 * 7_500
+
+
 def test_lift_intervals_match_resampled_baskets(spark):
     baskets = _baskets(7, 60)
     n = len(baskets)
