@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cartlens.plans.learning import item_factor_recommendations
+from cartlens.plans.learning import item_factor_recommendations, reorder_propensity
 from cartlens.plans.reports import valid_lines
 
 
@@ -12,3 +12,17 @@ def test_users_with_many_products_get_new_ones_too(spark, small_dir):
     assert max(owned.values()) > 10  # more than the model's first products for one recommendation
     got = {r.user_id: r["count"] for r in item_factor_recommendations(spark, small_dir, top_k=1).groupBy("user_id").count().collect()}
     assert got == {user: 1 for user, n in owned.items() if n < products}
+
+
+def test_features_are_computed_once(spark, tmp_path, capsys):
+    spark.range(5).selectExpr("id as product_id", "cast(id + 1 as decimal(18,4)) as list_price").write.parquet(str(tmp_path / "products.parquet"))
+    spark.range(200).selectExpr(
+        "id as line_id", "id % 7 as user_id", "id % 5 as product_id", "1L as quantity", "cast(2 as decimal(18,4)) as item_price",
+        "timestamp_ntz'2024-05-01' + make_dt_interval(cast(id as int)) as order_timestamp", "cast(null as int) as days_since_last_order",
+        "id > 35 as is_reorder", "timestamp'2025-01-01' as ingested_at").write.parquet(str(tmp_path / "order_lines.parquet"))
+    scored = reorder_propensity(spark, str(tmp_path))
+    assert {r.line_id for r in scored.collect()} == set(range(61, 200))
+    capsys.readouterr()
+    scored.explain()
+    plan = capsys.readouterr().out  # scoring reads the features that fitting read
+    assert "Scan parquet" in plan and "Window" not in plan
