@@ -15,7 +15,7 @@ from cartlens.operators.features import add_time_features
 from cartlens.plans.baskets import size_summary
 from cartlens.plans.common import DEFAULTS, MiningParams
 from cartlens.plans.network import lift_table
-from cartlens.session import work_dir
+from cartlens.session import materialize, work_dir
 from cartlens.sources import rules_csv, tables
 from cartlens.sources.csv_files import read_transactions_csv
 
@@ -93,6 +93,7 @@ def analyze_csv(spark: SparkSession, path: str, out_dir: str, params: MiningPara
     """The whole run over the CSV files at ``path``, with orders as baskets.
     Returns the lift table with its ``level``."""
     item = item_column(params.level)
-    lines = read_transactions_csv(spark, path)
+    # The run reads the lines about ten times; the files are parsed once.
+    lines = materialize(read_transactions_csv(spark, path), "csv-transactions")
     run_basket_analysis(lines, basket_items(lines, "order_id", item), out_dir, params)
     return spark.read.parquet(os.path.join(out_dir, "lift_table")).select(F.lit(params.level).alias("level"), "antecedent", "consequent", "lift")

@@ -25,7 +25,8 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
             raise FileNotFoundError(f"no CSV files at {path}") from err
         raise
     fields = F.transform(F.split("value", ","), lambda f: F.regexp_replace(f, r'^[﻿" ]+|[" \r]+$', ""))
-    is_header = F.array_sort(fields) == F.array(*(F.lit(n) for n in sorted(names)))
+    # Few lines hold the first name at all, so only these are split.
+    is_header = F.col("value").contains(names[0]) & (F.array_sort(fields) == F.array(*(F.lit(n) for n in sorted(names))))
     headers = (lines.groupBy("file").agg(F.max(F.when(is_header, F.array_join(fields, ","))).alias("header"))
                .groupBy("header").agg(F.collect_list("file").alias("files")).collect())
     loaded = spark.createDataFrame([], ", ".join(f"{name} string" for name in names))
