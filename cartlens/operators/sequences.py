@@ -1,22 +1,32 @@
 """What customers buy one order after another: frequent sequences of item sets.
 
-Sets that enough customers buy in one order are found first.  A sequence is then grown
-by one such set at a time.  For every customer who follows it, only the earliest order
-that completes it matters (the projection of their history): what comes after that
-order is all that can extend the sequence.
+Sets that enough customers buy in one order are found first, and each customer's orders
+that hold them are written once, as numbers.  Sequences are then grown by one such set
+at a time and counted where the histories lie: only the counts are shuffled.  For every
+customer who follows a sequence, only the earliest order that completes it matters, as
+what comes after that order is all that can extend it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.timecols import MICROS_PER_DAY, ntz_micros
 from cartlens.operators.mining import candidate_itemsets
 from cartlens.operators.pairs import item_pairs
 from cartlens.session import materialize
 
-_PERIOD_DAYS = 28
+# Counting travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PLACES = 1 << 32  # a held set is one number: the set's number times this, plus the order's place in the history
 
 
 def _held(baskets: DataFrame, sets: DataFrame) -> DataFrame:
@@ -33,6 +43,8 @@ def _followed(rows: DataFrame, key: str, least: float) -> DataFrame:
 def sets_by_customers(baskets: DataFrame, least: float) -> DataFrame:
     """``(itemsets)``: the item sets that at least ``least`` users hold in one of their ``(user_id, items)``."""
     baskets = materialize(baskets.select("user_id", "items").distinct(), "customer-baskets")
+    # Dealt out by user, rows stay where they are when a user's sets are made distinct.
+    baskets = baskets.repartition("user_id")
     group = F.lit(0).alias("g")
     k, found = 1, []
     while True:
@@ -54,42 +66,67 @@ def sets_by_customers(baskets: DataFrame, least: float) -> DataFrame:
     return everything
 
 
+def completed(held: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Which sequences of the last of ``steps`` a history follows.  Each step is ``(before, set)``: the
+    sequence of the step before that is extended, and the set that extends it.  ``held`` is sorted."""
+    ends = np.zeros(1, dtype=np.int64)
+    for before, last in steps:
+        start = last * _PLACES
+        at = held[np.minimum(np.searchsorted(held, start + ends[before], side="right"), len(held) - 1)] - start
+        # What isn't found ends at the last place, after which nothing comes.
+        ends = np.where((at > ends[before]) & (at < _PLACES), at, _PLACES - 1)
+    return ends < _PLACES - 1
+
+
+def count_followers(histories: DataFrame, steps: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
+    """``(sequence, customers)`` for the sequences of the last of ``steps`` that anyone follows."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        customers = np.zeros(len(steps[-1][0]), dtype=np.int64)
+        for batch in batches:
+            column = batch.column("held")
+            values, cuts = column.values.to_numpy(), column.offsets.to_numpy()
+            for start, end in zip(cuts, cuts[1:]):
+                customers += completed(values[start:end], steps)
+        some = np.flatnonzero(customers)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(customers[some])], names=["sequence", "customers"])
+
+    counts = histories.select("held").mapInArrow(count, "sequence long, customers long")
+    return [tuple(row) for row in counts.groupBy("sequence").agg(F.sum("customers")).collect()]
+
+
 def frequent_sequences(orders: DataFrame, min_support: float) -> DataFrame:
     """``(sequence, customers, support)``: every sequence of item sets that at least the share
     ``min_support`` of the users follow, of any length.
 
     ``orders`` is ``(user_id, order_timestamp, order_id, items)`` without nulls.  A user follows a
-    sequence when different orders of theirs, in its order, hold its sets.  Orders are
-    looked up by (user, four weeks), and later periods by their first orders only, so a user
-    with a large share of all orders is spread over periods.
+    sequence when different orders of theirs, in its order, hold its sets.  A history takes
+    eight bytes for each frequent set in each order.  Only sequences and their counts
+    reach Spark's driver.
     """
+    spark = orders.sparkSession
     orders = materialize(orders.select("user_id", F.struct("order_timestamp", "order_id").alias("at"), "items"), "customer-orders")
     n = orders.agg(F.count_distinct("user_id")).first()[0]
     least = min_support * n * (1 - 1e-12)  # a share that is met exactly isn't lost to rounding
-    sets = materialize(sets_by_customers(orders, least), "customer-sets")
-    period = lambda c: F.floor(ntz_micros(F.col(c)["order_timestamp"]) / (_PERIOD_DAYS * MICROS_PER_DAY))
-    held = materialize(_held(orders, sets).select("user_id", F.col("itemsets").alias("set"), "at", period("at").alias("period")), "customer-held-sets")
-    firsts = materialize(held.groupBy("user_id", "set", "period").agg(F.min("at").alias("at")), "customer-first-sets")
-    followers = materialize(firsts.groupBy("user_id", F.array("set").alias("sequence")).agg(F.min("at").alias("end")), "sequence-followers")
-    found = []
-    while True:
-        level = materialize(_followed(followers, "sequence", least), "sequences")
-        found.append(level)
-        if level.isEmpty():
-            break
-        followers = followers.join(level, "sequence", "left_semi")
-        ends = followers.select("user_id", "end").distinct().withColumn("ended", period("end"))
-        same = ends.join(held, (ends["user_id"] == held["user_id"]) & (F.col("ended") == held["period"]) & (held["at"] > F.col("end")))
-        later = ends.join(firsts, (ends["user_id"] == firsts["user_id"]) & (firsts["period"] > F.col("ended")))
-        following = (same.select(ends["user_id"], "end", "set", "at").unionByName(later.select(ends["user_id"], "end", "set", "at"))
-                     .groupBy("user_id", "end", "set").agg(F.min("at").alias("next")))
+    found = sets_by_customers(orders, least)
+    item_sets = sorted(list(row[0]) for row in found.collect())
+    kind = found.schema["itemsets"].dataType.simpleString()
+    numbered = spark.createDataFrame(list(enumerate(item_sets)), f"set long, itemsets {kind}")
+    placed = orders.withColumn("place", F.dense_rank().over(Window.partitionBy("user_id").orderBy("at")))
+    held = _held(placed, F.broadcast(numbered)).select("user_id", (F.col("set") * _PLACES + F.col("place")).alias("held"))
+    histories = materialize(held.groupBy("user_id").agg(F.array_sort(F.collect_set("held")).alias("held")), "customer-histories")
+
+    steps, rows = [], []
+    grown = [(0, (s,)) for s in range(len(item_sets))]
+    while grown:
+        candidates = (np.array([before for before, _ in grown]), np.array([sequence[-1] for _, sequence in grown]))
+        counts = sorted((i, customers) for i, customers in count_followers(histories, [*steps, candidates]) if customers >= least)
+        kept = [i for i, _ in counts]
+        steps.append(tuple(part[kept] for part in candidates))
+        level = {grown[i][1]: place for place, i in enumerate(kept)}
+        rows += [([item_sets[s] for s in grown[i][1]], customers, customers / n) for i, customers in counts]
         # Without its first set, a frequent sequence is frequent as well.
-        length = F.size("sequence")
-        known = level.select(F.slice("sequence", F.lit(1), length - 1).alias("_middle"), F.element_at("sequence", -1).alias("set"))
-        grown = (followers.join(following, ["user_id", "end"]).withColumn("_middle", F.slice("sequence", F.lit(2), length))
-                 .join(known, ["_middle", "set"], "left_semi"))
-        followers = materialize(grown.select("user_id", F.concat("sequence", F.array("set")).alias("sequence"), F.col("next").alias("end")), "sequence-followers")
-    sequences = found[0]
-    for level in found[1:]:
-        sequences = sequences.unionByName(level)
-    return sequences.select("sequence", "customers", (F.col("customers") / F.lit(n)).alias("support"))
+        endings = defaultdict(list)
+        for sequence in level:
+            endings[sequence[:-1]].append(sequence[-1])
+        grown = [(place, (*sequence, s)) for sequence, place in level.items() for s in endings[sequence[1:]]]
+    return spark.createDataFrame(rows, f"sequence array<{kind}>, customers long, support double")

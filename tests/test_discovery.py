@@ -13,7 +13,7 @@ from math import comb
 
 import pytest
 
-from cartlens.operators import mining
+from cartlens.operators import mining, sequences
 from cartlens.operators.approx import daily_sketches, rolling_distinct
 from cartlens.operators.communities import communities
 from cartlens.operators.revenue_sets import basket_revenue, high_revenue_itemsets
@@ -52,6 +52,21 @@ def test_sequences_equal_brute_force(spark):
     assert all(r.support == r.customers / 14 for r in got) and len(got) == len(want)
 
 
+def test_sequences_write_no_more_rows_than_orders_hold_sets(spark, monkeypatch):
+    written = []
+
+    def counted(df, job, write=sequences.materialize):
+        rows = write(df, job)
+        written.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(sequences, "materialize", counted)
+    rows = [(user, dt.datetime(2023, 1, day), 10 * user + day, ITEMS[:3]) for user in range(40) for day in (1, 2, 3)]
+    found = frequent_sequences(spark.createDataFrame(rows, "user_id long, order_timestamp timestamp_ntz, order_id long, items array<string>"), 0.5)
+    assert found.where("customers = 40").count() == found.count() == 7 + 7 ** 2 + 7 ** 3
+    assert max(written) <= len(rows) * 7
+
+
 def test_revenue_sets_equal_brute_force(spark):
     rnd = random.Random(3)
     rows = []
