@@ -167,6 +167,13 @@ def item_blocks(items: DataFrame, per_block: int = 20_000, text_col: str = "text
         yield ItemIndex(block)
 
 
+def leaks_by_piece(index: ItemIndex, batches: Iterable[pa.RecordBatch], threshold: float, overlap: float) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Pieces of the batches with their ``leaks``.  Words and passages take many times the
+    memory of their text, so pieces are small."""
+    for batch in pieces(batches, "text", max_bytes=1 << 19, max_rows=256):
+        yield batch, leaks(index, raw_texts(batch, "text"), threshold, overlap)
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6) -> DataFrame:
     """``(doc_id, item_id, score, question_overlap, answer_overlap)`` for each
     benchmark item that a document holds.
@@ -183,8 +190,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, o
     item_arrow = pa.string() if item_type == "string" else pa.int64()
     for index in item_blocks(items):
         def search(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in pieces(batches, "text"):
-                hits = leaks(index, raw_texts(batch, "text"), threshold, overlap)
+            for batch, hits in leaks_by_piece(index, batches, threshold, overlap):
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array([h[0] for h in hits], pa.int32())),
                     pa.array([index.items[h[1]].item_id for h in hits], item_arrow),

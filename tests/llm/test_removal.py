@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from cartlens.llm.decontamination import Item, ItemIndex, benchmark_leaks, folded_words, leaks
+from cartlens.llm.decontamination import Item, ItemIndex, benchmark_leaks, folded_words, leaks, leaks_by_piece
 from cartlens.llm.line_chunks import line_chunks, remove_repeated_chunks
 
 
@@ -141,6 +143,20 @@ def test_leaks_are_found_wherever_they_stand(spark, items):
     assert {(r.doc_id, r.item_id) for r in found.collect()} - {(202, 3)} == {(i, i) for i in range(40)}
 
 
+def test_search_memory_stays_small(items):
+    rows, sentence = items
+    index = ItemIndex([Item(i, folded_words(t), []) for i, t in rows])
+    texts = [sentence(400) for _ in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    tracemalloc.start()
+    try:
+        found = [len(piece) for piece, _ in leaks_by_piece(index, [batch], 0.5, 0.6)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(found) == len(texts) and peak < 80 << 20
+
+
 def test_leaks_of_odd_rows(spark, odd_docs):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "one"), (None, "no id here"), (3, "one")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(odd_docs, items).collect()} >= {(3, 3), (None, None)}
