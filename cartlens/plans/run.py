analyze_csv_files: parse the files once for both item levels

Symptom: The run at category level and the one at product-name level each parsed the same CSV files and computed the same six report tables over the lines.
Evidence: Over 2.9 million order lines the query read 60.7 million rows. Parsing the files was its costliest step and ran twice.
Fix: analyze_csv takes a list of settings, one for each level; the runs share the parsed lines and the small tables that don't depend on the level. Every run still writes all its tables.
Effect: at 1 GB of input CPU 1540 -> 1258 s, shuffle 2.29 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 14.40 -> 7.67 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6360 -> 4881 s, shuffle 13.35 -> 12.47 GB, spill 0.00 -> 0.00 GB, read 87.62 -> 46.61 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1614 -> 1244 s, shuffle 1.98 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 14.35 -> 7.62 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +37,32 @@ def synthetic_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return size_summary(baskets.select(F.size("items").alias("size")))
 
 
+def line_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """The run's small report tables over the lines themselves, the same at every item level."""
+    return {
+        "summary": reports.dataset_summary(lines),
+        "time_features": (add_time_features(lines).groupBy("month", "day_of_week", "is_weekend", "hour")
+                          .agg(F.count(F.lit(1)).alias("rows"))),
+        "category_counts": reports.category_counts(lines),
+        "revenue_by_category": reports.revenue_by_category(lines),
+        "reorder_rate": reports.reorder_rate(lines),
+        "monthly_orders": reports.monthly_orders(lines),
+    }
+
+
 def run_basket_analysis(lines: DataFrame, baskets: DataFrame, out_dir: str, params: MiningParams = DEFAULTS,
-                        top_k: int = 5) -> DataFrame:
+                        top_k: int = 5, profile: dict[str, DataFrame] | None = None) -> DataFrame:
     """Profile ``lines``, mine and export the rules of ``baskets``, and write the
     report tables and demo recommendations under ``out_dir``.
 
     ``baskets`` has one id column and ``items``, at the item level that
-    ``params`` names.  Returns a manifest: one row per written table with its
-    row count.
+    ``params`` names.  Runs over the same lines can share their ``line_tables``
+    as ``profile``.  Returns a manifest: one row per written table with its row
+    count.
     """
     spark = lines.sparkSession
     item_column(params.level)  # an unknown level fails before anything is written
+    profile = profile or line_tables(lines)
     written: list[tuple[str, int]] = []
 
     def save(name: str, df: DataFrame) -> DataFrame:
@@ -55,19 +72,16 @@ def run_basket_analysis(lines: DataFrame, baskets: DataFrame, out_dir: str, para
         written.append((name, back.count()))
         return back
 
-    save("summary", reports.dataset_summary(lines))
-    save("time_features", add_time_features(lines).groupBy("month", "day_of_week", "is_weekend", "hour")
-         .agg(F.count(F.lit(1)).alias("rows")))
+    for name in ("summary", "time_features"):
+        save(name, profile[name])
     baskets = save("baskets", baskets)
     found = save("frequent_itemsets", mining.frequent_itemsets(baskets, params.min_support))
     scored = mining.prune_rules(mining.rule_metrics(mining.association_rules(found)), params.metric,
                                  params.min_threshold)
     top = save("top_rules", mining.top_rules(scored, params.min_confidence, params.min_lift, params.max_rules))
     rules_csv.write_rules_csv(mining.format_rules(top), os.path.join(out_dir, "association_rules_csv"))
-    save("category_counts", reports.category_counts(lines))
-    save("revenue_by_category", reports.revenue_by_category(lines))
-    save("reorder_rate", reports.reorder_rate(lines))
-    save("monthly_orders", reports.monthly_orders(lines))
+    for name in ("category_counts", "revenue_by_category", "reorder_rate", "monthly_orders"):
+        save(name, profile[name])
     save("support_histogram", itemsets.support_histogram(spark, found))
     save("itemset_size_counts", itemsets.itemset_size_counts(found))
     save("rule_scatter", top.select("rank", label(F.col("antecedents")).alias("antecedents"),
@@ -89,11 +103,25 @@ def basket_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_basket_analysis(lines, synthetic_item_baskets(lines, params.level), work_dir(spark, "basket_analysis_run"), params)
 
 
-def analyze_csv(spark: SparkSession, path: str, out_dir: str, params: MiningParams = DEFAULTS) -> DataFrame:
+def analyze_csv(spark: SparkSession, path: str, out_dir: str, params: MiningParams | Sequence[MiningParams] = DEFAULTS) -> DataFrame:
     """The whole run over the CSV files at ``path``, with orders as baskets.
-    Returns the lift table with its ``level``."""
-    item = item_column(params.level)
-    # The run reads the lines about ten times; the files are parsed once.
+    Returns the lift table with its ``level``.
+
+    A list of ``params``, one for each level, gives a run each, in a folder of
+    ``out_dir`` named after the level.  These runs share the parsed lines and the
+    tables that don't depend on the level.
+    """
+    runs = {out_dir: params} if isinstance(params, MiningParams) else {os.path.join(out_dir, p.level): p for p in params}
+    if not isinstance(params, MiningParams) and len(runs) != len(params):
+        raise ValueError("each level can be given once")
+    items = {folder: item_column(p.level) for folder, p in runs.items()}
+    # The runs read the lines about ten times; the files are parsed once.
     lines = materialize(read_transactions_csv(spark, path), "csv-transactions")
-    run_basket_analysis(lines, basket_items(lines, "order_id", item), out_dir, params)
-    return spark.read.parquet(os.path.join(out_dir, "lift_table")).select(F.lit(params.level).alias("level"), "antecedent", "consequent", "lift")
+    profile = {name: table.persist() for name, table in line_tables(lines).items()}
+    for folder, p in runs.items():
+        run_basket_analysis(lines, basket_items(lines, "order_id", items[folder]), folder, p, profile=profile)
+    for table in profile.values():
+        table.unpersist()
+    return reduce(DataFrame.unionByName, (
+        spark.read.parquet(os.path.join(folder, "lift_table")).select(F.lit(p.level).alias("level"), "antecedent", "consequent", "lift")
+        for folder, p in runs.items()))

@@ -15,6 +15,7 @@ from cartlens.operators.approx import frequent_values
 from cartlens.operators.baskets import basket_items, basket_matrix_long, item_labels
 from cartlens.operators.keyed_table import LatestVersionTable
 from cartlens.operators.versions import latest_version
+from cartlens.plans import run
 from cartlens.plans.common import DEFAULTS
 from cartlens.plans.io import read_feed_lines
 from cartlens.plans.learning import dense_ids
@@ -136,6 +137,33 @@ def test_whole_run_from_csv_at_both_levels(spark, tmp_path, level):
     assert read("top_rules").count() == 4 == rules_csv.read_rules_csv(spark, str(tmp_path / "out" / "association_rules_csv")).count()
 
 
+def test_runs_at_both_levels_share_the_lines(spark, tmp_path, monkeypatch):
+    # Made-up orders with empty ids and categories; every line comes twice.
+    rows = [f"{i if i % 5 else ''},{i % 7},{p},{name},{cat if i % 3 else ''},1,2.0000,2024-01-{i % 28 + 1:02d} 10:00:00,,{'true' if i % 2 else ''}"
+            for i in range(30) for p, (name, cat) in enumerate((("Green Tea", "Drinks"), ("Mug", "Kitchen")) if i % 2 else (("Bread", "Bakery"), ("Butter", "Dairy")))]
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, *rows, *rows]) + "\n")
+    settings = [replace(DEFAULTS, level="category"), replace(DEFAULTS, level="product_name")]
+    alone = [analyze_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "alone" / p.level), p) for p in settings]
+    calls = []
+    counted = lambda name, f: lambda *args: (calls.append(name), f(*args))[1]
+    monkeypatch.setattr(run, "read_transactions_csv", counted("files", run.read_transactions_csv))
+    monkeypatch.setattr(run, "line_tables", counted("line tables", run.line_tables))
+    both = analyze_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "both"), settings)
+    assert calls == ["files", "line tables"]
+    assert sorted(map(tuple, both.collect())) == sorted(tuple(r) for table in alone for r in table.collect()) != []
+    for p in settings:
+        tables = {f.name for f in (tmp_path / "alone" / p.level).iterdir() if not f.name.endswith("_csv")}
+        assert len(tables) == 16
+        for name in tables:
+            first, second = (sorted(map(str, spark.read.parquet(str(tmp_path / side / p.level / name)).collect())) for side in ("alone", "both"))
+            assert first == second, name
+
+
+def test_a_level_given_twice_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="once"):
+        analyze_csv(spark, str(tmp_path), str(tmp_path / "out"), [DEFAULTS, DEFAULTS])
+
+
 def test_unknown_level_is_refused(spark, tmp_path):
     lines = spark.createDataFrame([], "order_id long, product_category string, quantity long")
     with pytest.raises(ValueError, match="level"):
